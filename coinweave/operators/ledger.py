@@ -118,13 +118,14 @@ def address_profile(valid: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_uv"), F.lit(0)).cast(WIDE).alias("utxo_value")))
 
 
-def utxo_spend_chains(valid: DataFrame, month: int, import_start: int = 200901) -> DataFrame:
+def utxo_spend_chains(valid: DataFrame, month: int, import_start: int = 200901, with_height: bool = False) -> DataFrame:
     """Each spend of ``month`` linked to the credit it consumed, created in
     ``import_start..month``; an equi-join on the coin's identity."""
     keys = ["address", "utxo_txid", "utxo_vout"]
     deb = (valid.where((lower_dir() == "input") & (F.col("address_month") == month))
                 .select(*keys, F.col("txid").alias("spending_txid"),
-                        F.col("source_index").alias("input_index"), F.col("value").alias("input_value")))
+                        F.col("source_index").alias("input_index"), F.col("value").alias("input_value"),
+                        F.col("block_height").alias("height")))
     cre = (valid.where((lower_dir() == "output") & F.col("address_month").between(import_start, month))
                 .select(*keys, F.col("value").alias("output_value"), F.col("address_month").alias("output_month")))
     j = deb.join(cre, keys)
@@ -133,7 +134,7 @@ def utxo_spend_chains(valid: DataFrame, month: int, import_start: int = 200901)
         "spending_txid", "input_index", "input_value", "output_value", "output_month",
         F.concat(F.lit("addr:"), "address").alias("address_vid"),
         F.concat(F.lit("tx:"), "utxo_txid").alias("prev_tx_vid"),
-        F.concat(F.lit("tx:"), "spending_txid").alias("spending_tx_vid"))
+        F.concat(F.lit("tx:"), "spending_txid").alias("spending_tx_vid"), *(["height"] if with_height else []))
 
 
 def addressless_outputs(final_outputs: DataFrame, height=None, limit: int = 100) -> DataFrame:

@@ -16,11 +16,15 @@ from coinweave.sources.tables import TABLE_KEYS
 
 
 def final_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``keys``: highest revision, then greatest remaining columns, null lowest."""
+    """One row per ``keys``: highest revision, then greatest remaining columns, null lowest.
+
+    Expressed as ``max(struct(revision, <other columns in table order>))`` per key: struct
+    ordering compares field by field with null lowest, which is exactly the rule. The
+    aggregate runs partially before the shuffle, so exact replays collapse map-side.
+    """
     rest = [c for c in df.columns if c not in keys and c != "revision"]
-    order = [F.col("revision").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    return df.withColumn("_final_rank", F.row_number().over(w)).where("_final_rank = 1").drop("_final_rank")
+    win = df.groupBy(*[F.col(k) for k in keys]).agg(F.max(F.struct("revision", *rest)).alias("_final"))
+    return win.select(*keys, *[F.col(f"_final.{c}").alias(c) for c in ["revision"] + rest]).select(*df.columns)
 
 
 def final_table(df: DataFrame, table: str) -> DataFrame:
