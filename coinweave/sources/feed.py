@@ -8,7 +8,7 @@ are quarantined with a reason and the first missing field, never ingested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,9 +71,12 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     checks += [(F.exists("b.tx", _vout_lacks(f)), f"vout.{f}") for f in REQUIRED_VOUT]
     # coalesce evaluates in order and stops at the first hit: the first missing field.
     missing = F.coalesce(*[F.when(cond, F.lit(name)) for cond, name in checks])
-    return p.select("fetch_id", "fetched_at", "b",
-                    F.when(unparsable, F.lit("unparsable")).when(missing.isNotNull(), F.lit("missing_field")).alias("reason"),
-                    F.when(unparsable, F.lit(None).cast("string")).otherwise(missing).alias("missing_field"))
+    reason = F.when(unparsable, F.lit("unparsable")).when(missing.isNotNull(), F.lit("missing_field"))
+    missing_field = F.when(unparsable, F.lit(None).cast("string")).otherwise(missing)
+    # Validity is produced by a generator too, so filters on it stay plain attribute tests
+    # (no expression substitution or constraint inference over the large check expression).
+    return p.select("fetch_id", "fetched_at", F.inline(F.array(F.struct(
+        F.col("b").alias("b"), reason.alias("reason"), missing_field.alias("missing_field")))))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -86,6 +89,11 @@ def feed_blocks(parsed: DataFrame) -> DataFrame:
     Returns the parsed block's fields as top-level columns plus fetch_id and fetched_at.
     """
     ok = parsed.where(F.col("reason").isNull())
-    w = Window.partitionBy(F.col("b.hash")).orderBy(F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc_nulls_last())
-    one = ok.withColumn("_pick", F.row_number().over(w)).where("_pick = 1")
+    # Pick the winning fetch per hash on the narrow key columns, then keep those fetches: the
+    # large parsed blocks are never sorted or shuffled for the choice (the winner list is one
+    # row per block; adaptive execution broadcasts it when its measured size is small).
+    winners = (ok.select(F.col("b.hash").alias("_h"), "fetched_at", "fetch_id")
+                 .groupBy("_h").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
+                 .select(F.col("_w.fetch_id").alias("fetch_id")))
+    one = ok.join(winners, "fetch_id", "left_semi")
     return one.select("fetch_id", "fetched_at", *[F.col(f"b.{n}").alias(n) for n, _ in HEADER_FIELDS], F.col("b.tx").alias("tx"))
