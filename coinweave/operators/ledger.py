@@ -107,12 +107,13 @@ def address_profile(valid: DataFrame) -> DataFrame:
         F.min("block_time").alias("first_time"), F.max("block_time").alias("last_time"),
         _wide_sum(F.when(is_out, F.col("value"))).alias("received"),
         _wide_sum(F.when(~is_out, F.col("value"))).alias("sent"),
+        _wide_sum(F.col("value_delta")).alias("balance"),
         F.count_distinct("txid").alias("tx_count"))
     utxo = unspent_outputs(valid).groupBy("address").agg(
         F.count(F.lit(1)).alias("utxo_count"), F.sum("value").alias("_uv"))
     return (prof.join(utxo, "address", "left")
             .select("address", "first_height", "last_height", "first_time", "last_time",
-                    "received", "sent", (F.col("received") - F.col("sent")).cast(WIDE).alias("balance"),
+                    "received", "sent", "balance",
                     "tx_count",
                     F.coalesce(F.col("utxo_count"), F.lit(0)).cast("bigint").alias("utxo_count"),
                     F.coalesce(F.col("_uv"), F.lit(0)).cast(WIDE).alias("utxo_value")))

@@ -235,3 +235,64 @@ def catch_up_graph(spark: SparkSession, root: str, block_mode_below: int = 10) -
              .when(F.col("month") < F.lit(stats["m"]), F.lit("month")).otherwise(F.lit("block")))
     j = per
     return j.select(F.col("month").cast("int").alias("month"), mode.alias("mode"), "first_height", "last_height", "blocks")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (views under their names) stating what the graph
+# queries above return; the tests compare each query with its statement.
+
+GRAPH_TIP_SQL = "SELECT max(block_height) AS block_height FROM graph_tx_vertices"
+
+GRAPH_STATS_SQL = """WITH c AS (SELECT (SELECT count(*) FROM graph_tx_vertices) AS v,
+  (SELECT count(*) FROM graph_input_edges) AS i, (SELECT count(*) FROM graph_output_edges) AS o)
+SELECT 'vertex' AS kind, 'tx' AS name, v AS count FROM c
+UNION ALL SELECT 'edge', 'input_to_tx', i FROM c
+UNION ALL SELECT 'edge', 'tx_to_output', o FROM c
+UNION ALL SELECT 'total', 'vertices', v FROM c
+UNION ALL SELECT 'total', 'edges', i + o FROM c"""
+
+BLOCK_ADDRESS_SUMMARY_SQL = """WITH p AS (
+  SELECT v.block_height, e.src AS address, true AS isin, false AS isout
+  FROM graph_input_edges e JOIN graph_tx_vertices v ON e.dst = v.vid
+  UNION ALL
+  SELECT v.block_height, e.dst, false, true FROM graph_output_edges e JOIN graph_tx_vertices v ON e.src = v.vid),
+a AS (SELECT block_height, address, bool_or(isin) AS isin, bool_or(isout) AS isout FROM p GROUP BY 1, 2),
+s AS (SELECT block_height, count(*) FILTER (WHERE isin) AS ia, count(*) FILTER (WHERE isout) AS oa,
+        count(*) FILTER (WHERE isin AND isout) AS bo, count(*) AS tu FROM a GROUP BY 1),
+t AS (SELECT block_height, count(*) AS tx_count FROM graph_tx_vertices GROUP BY 1)
+SELECT t.block_height, t.tx_count, coalesce(s.ia, 0) AS input_addresses, coalesce(s.oa, 0) AS output_addresses,
+  coalesce(s.bo, 0) AS both, coalesce(s.tu, 0) AS total_unique
+FROM t LEFT JOIN s USING (block_height)"""
+
+ADDRESS_ONE_HOP_SQL = """SELECT i.src AS src_address, substr(i.dst, 4) AS txid, i.rank AS input_rank,
+  o.dst AS output_address, o.rank AS output_rank
+FROM graph_input_edges i JOIN graph_output_edges o ON i.dst = o.src"""
+
+BLOCK_OUTPUT_ADDRESSES_SQL = """SELECT v.block_hash, v.txid, o.rank, o.dst AS output_address
+FROM graph_tx_vertices v JOIN graph_output_edges o ON o.src = v.vid"""
+
+LOOKUP_TX_SQL = """SELECT vid, txid, hash, block_hash, block_height, block_time FROM graph_tx_vertices
+WHERE block_height = (SELECT max(block_height) FROM graph_tx_vertices)"""
+
+_LATEST_MONTH_SEEDS = """WITH m AS (SELECT vid, txid, year(to_timestamp(block_time)) * 100 + month(to_timestamp(block_time)) AS mo
+    FROM graph_tx_vertices),
+seeds AS (SELECT vid, txid FROM m WHERE mo = (SELECT max(mo) FROM m))"""
+
+TX_OUTPUT_NEIGHBORS_SQL = _LATEST_MONTH_SEEDS + """
+SELECT o.src, o.dst, o.rank, o.utxo_vout, o.value FROM graph_output_edges o WHERE o.src IN (SELECT vid FROM seeds)"""
+
+TX_INPUT_NEIGHBORS_SQL = _LATEST_MONTH_SEEDS + """
+SELECT i.src, i.dst, i.rank, i.utxo_txid, i.utxo_vout, i.value FROM graph_input_edges i
+WHERE i.dst IN (SELECT vid FROM seeds)"""
+
+GRAPH_TX_COVERAGE_SQL = """WITH f AS (SELECT * FROM chain_txs QUALIFY row_number() OVER (PARTITION BY txid
+    ORDER BY revision DESC, block_hash DESC NULLS LAST, block_height DESC NULLS LAST, block_time DESC NULLS LAST,
+    block_mediantime DESC NULLS LAST, hash DESC NULLS LAST, version DESC NULLS LAST, size DESC NULLS LAST,
+    vsize DESC NULLS LAST, weight DESC NULLS LAST, locktime DESC NULLS LAST, fee DESC NULLS LAST,
+    hex DESC NULLS LAST) = 1),
+ids AS (SELECT DISTINCT block_height AS height, txid FROM f)
+SELECT height, count(*) AS expected, count(*) FILTER (WHERE 'tx:' || txid IN (SELECT vid FROM graph_tx_vertices))
+  AS existing,
+  count(*) - count(*) FILTER (WHERE 'tx:' || txid IN (SELECT vid FROM graph_tx_vertices)) AS missing,
+  count(*) > 0 AND count(*) = count(*) FILTER (WHERE 'tx:' || txid IN (SELECT vid FROM graph_tx_vertices)) AS complete
+FROM ids GROUP BY height"""
