@@ -112,7 +112,8 @@ def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: i
 
 def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_steps: int = 6,
                    budget: int = 10_000_000, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Every minimum-length directed path for each (src, dst) pair within ``max_steps`` edges.
+    """Every minimum-length directed path for each (src, dst) pair within ``max_steps`` edges
+    (the zero-step path when src = dst).
 
     Distances to each target are computed first; paths are then grown from the source only
     along edges that keep the path on a shortest route (``steps so far + 1 + d(v) = L``), so no
@@ -120,8 +121,12 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
     """
     edges = checkpointed(step_edges(in_edges, out_edges))
     dist = distances_to(pairs.select(F.col("dst").alias("target")), edges, max_steps, budget, broadcast_rows)
-    lengths = (pairs.join(dist.select(F.col("target").alias("dst"), F.col("x").alias("src"), F.col("d").alias("L")),
-                          ["src", "dst"]).where(F.col("L") >= 1))
+    lengths = pairs.join(dist.select(F.col("target").alias("dst"), F.col("x").alias("src"), F.col("d").alias("L")),
+                         ["src", "dst"])
+    # A pair of one address with itself is joined by the empty path (zero steps).
+    trivial = lengths.where(F.col("L") == 0).select("src", "dst", F.lit(0).alias("steps"), F.array("src").alias("path"),
+                                                    F.array().cast("array<bigint>").alias("ranks"))
+    lengths = lengths.where(F.col("L") >= 1)
     paths = checkpointed(lengths.select("src", "dst", "L", F.col("src").alias("cur"), F.array("src").alias("path"),
                                         F.array().cast("array<bigint>").alias("ranks"), F.lit(0).alias("k")))
     done = None
@@ -143,9 +148,9 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
         paths = checkpointed(step.where(F.col("k") < F.col("L")))
         n = paths.count()
     if done is None:
-        return lengths.limit(0).select("src", "dst", F.lit(0).alias("steps"), F.array().cast("array<string>").alias("path"),
-                                       F.array().cast("array<bigint>").alias("ranks"))
-    return done.select("src", "dst", F.col("k").cast("int").alias("steps"), "path", "ranks")
+        return trivial.select("src", "dst", F.col("steps").cast("int").alias("steps"), "path", "ranks")
+    return done.select("src", "dst", F.col("k").cast("int").alias("steps"), "path", "ranks").unionByName(
+        trivial.select("src", "dst", F.col("steps").cast("int").alias("steps"), "path", "ranks"))
 
 
 def find_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_steps: int = 4,
