@@ -63,7 +63,8 @@ def address_k_hop(in_edges: DataFrame, out_edges: DataFrame, seeds: DataFrame, m
         frontier = checkpointed(nxt)
         n = frontier.count()
         _check_budget(n, budget, "the hop frontier", h)
-        visited = checkpointed(visited.unionByName(frontier.withColumn("hops", F.lit(h))))
+        # A union of checkpointed pieces: its lineage stays short without another checkpoint.
+        visited = visited.unionByName(frontier.withColumn("hops", F.lit(h)))
     return visited.where(F.col("hops") > 0).select("seed", "address", F.col("hops").cast("int").alias("hops"))
 
 
@@ -105,7 +106,7 @@ def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: i
         nxt = checkpointed(nxt)
         n = nxt.count()
         _check_budget(n, budget, "the distance frontier", k)
-        seen = checkpointed(seen.unionByName(nxt.select("target", "x", F.lit(k).alias("d"))))
+        seen = seen.unionByName(nxt.select("target", "x", F.lit(k).alias("d")))
         frontier = nxt.withColumnRenamed("x", "x0")
     return seen
 

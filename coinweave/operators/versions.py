@@ -23,8 +23,11 @@ def final_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     aggregate runs partially before the shuffle, so exact replays collapse map-side.
     """
     rest = [c for c in df.columns if c not in keys and c != "revision"]
-    win = df.groupBy(*[F.col(k) for k in keys]).agg(F.max(F.struct("revision", *rest)).alias("_final"))
-    return win.select(*keys, *[F.col(f"_final.{c}").alias(c) for c in ["revision"] + rest]).select(*df.columns)
+    # Written as SQL expression text: one call builds the whole struct, which keeps plan
+    # construction cheap for wide tables.
+    fields = ", ".join(f"`{c}`" for c in ["revision"] + rest)
+    win = df.groupBy(*keys).agg(F.expr(f"max(struct({fields}))").alias("_final"))
+    return win.selectExpr(*[f"`{c}`" if c in keys else f"_final.`{c}` AS `{c}`" for c in df.columns])
 
 
 def final_table(df: DataFrame, table: str) -> DataFrame:

@@ -47,12 +47,17 @@ FEED_SCHEMA = T.StructType([T.StructField("fetch_id", L_), T.StructField("fetche
                             T.StructField("body", S)])
 
 
-def _tx_lacks(field: str):
-    return lambda x: x.isNull() | x[field].isNull()
+def _missing_field_sql() -> str:
+    """SQL text naming the first absent (or JSON null) required field of parsed block ``b``;
+    ``coalesce`` stops at the first hit, so later checks are not evaluated."""
+    cases = [f"CASE WHEN b.`{f}` IS NULL THEN '{f}' END" for f in REQUIRED_BLOCK]
+    cases += [f"CASE WHEN exists(b.tx, x -> x IS NULL OR x.`{f}` IS NULL) THEN 'tx.{f}' END" for f in REQUIRED_TX]
+    cases += [f"CASE WHEN exists(b.tx, x -> exists(x.vout, o -> o IS NULL OR o.`{f}` IS NULL)) THEN 'vout.{f}' END"
+              for f in REQUIRED_VOUT]
+    return "coalesce(" + ", ".join(cases) + ")"
 
 
-def _vout_lacks(field: str):
-    return lambda x: F.exists(x["vout"], lambda o: o.isNull() | o[field].isNull())
+MISSING_FIELD_SQL = _missing_field_sql()
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -65,18 +70,14 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     # The one-element generator keeps the parsed block an attribute: filters on the validity
     # columns derived from it are then not rewritten into repeated JSON parses of the body.
     p = feed.select("fetch_id", "fetched_at", F.explode(F.array(b)).alias("b"))
-    unparsable = F.col("b").isNull() | F.col(f"b.{CORRUPT}").isNotNull()
-    checks = [(F.col(f"b.{f}").isNull(), f) for f in REQUIRED_BLOCK]
-    checks += [(F.exists("b.tx", _tx_lacks(f)), f"tx.{f}") for f in REQUIRED_TX]
-    checks += [(F.exists("b.tx", _vout_lacks(f)), f"vout.{f}") for f in REQUIRED_VOUT]
-    # coalesce evaluates in order and stops at the first hit: the first missing field.
-    missing = F.coalesce(*[F.when(cond, F.lit(name)) for cond, name in checks])
-    reason = F.when(unparsable, F.lit("unparsable")).when(missing.isNotNull(), F.lit("missing_field"))
-    missing_field = F.when(unparsable, F.lit(None).cast("string")).otherwise(missing)
-    # Validity is produced by a generator too, so filters on it stay plain attribute tests
-    # (no expression substitution or constraint inference over the large check expression).
-    return p.select("fetch_id", "fetched_at", F.inline(F.array(F.struct(
-        F.col("b").alias("b"), reason.alias("reason"), missing_field.alias("missing_field")))))
+    # The first missing field comes out of a generator as well, so it is evaluated once per
+    # line and filters on validity stay small tests over attributes.
+    m = p.selectExpr("fetch_id", "fetched_at", f"inline(array(struct(b AS b, {MISSING_FIELD_SQL} AS _missing)))")
+    unparsable = f"(b IS NULL OR b.{CORRUPT} IS NOT NULL)"
+    return m.selectExpr(
+        "fetch_id", "fetched_at", "b",
+        f"CASE WHEN {unparsable} THEN 'unparsable' WHEN _missing IS NOT NULL THEN 'missing_field' END AS reason",
+        f"CASE WHEN {unparsable} THEN CAST(NULL AS STRING) ELSE _missing END AS missing_field")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
