@@ -32,6 +32,15 @@ def unspent_outputs(valid: DataFrame) -> DataFrame:
     return credit.join(debit, cols, "left_anti")
 
 
+def utxo_age_distribution(valid: DataFrame) -> DataFrame:
+    """Unspent coins and their value per UTC month in which they were created."""
+    cols = ["address", "utxo_txid", "utxo_vout"]
+    credit = valid.where(lower_dir() == "output").select(*cols, "value", "address_month")
+    debit = valid.where(lower_dir() == "input").select(*cols)
+    return (credit.join(debit, cols, "left_anti").groupBy(F.col("address_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("utxo_count"), F.sum("value").cast(WIDE).alias("utxo_value")))
+
+
 def received_by_address(valid: DataFrame) -> DataFrame:
     return (valid.where(lower_dir() == "output")
                  .groupBy("address").agg(F.sum("value").cast(WIDE).alias("value")))

@@ -28,6 +28,11 @@ def unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
     return L.unspent_outputs(valid(spark, root))
 
 
+def utxo_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Unspent coins by creation month: how much of the UTXO set each month still holds."""
+    return L.utxo_age_distribution(valid(spark, root))
+
+
 def high_value_movements(spark: SparkSession, root: str, min_value=1, k: int = 100) -> DataFrame:
     return L.high_value_movements(valid(spark, root), min_value, k)
 
@@ -259,6 +264,13 @@ WHERE lower(c.direction) = 'output' AND NOT EXISTS (
   SELECT 1 FROM valid d WHERE lower(d.direction) = 'input' AND d.address = c.address
     AND d.utxo_txid = c.utxo_txid AND d.utxo_vout = c.utxo_vout)"""
 
+UTXO_AGE_DISTRIBUTION_SQL = f"""WITH {VALID_LEDGER_SQL}
+SELECT c.address_month AS month, count(*) AS utxo_count, CAST(sum(c.value) AS DECIMAL(38, 8)) AS utxo_value
+FROM valid c WHERE lower(c.direction) = 'output' AND NOT EXISTS (
+  SELECT 1 FROM valid d WHERE lower(d.direction) = 'input' AND d.address = c.address
+    AND d.utxo_txid = c.utxo_txid AND d.utxo_vout = c.utxo_vout)
+GROUP BY c.address_month"""
+
 HIGH_VALUE_MOVEMENTS_SQL = f"""WITH {VALID_LEDGER_SQL},
 r AS (SELECT address, CAST(sum(value) AS DECIMAL(38, 8)) AS value FROM valid
       WHERE lower(direction) = 'output' GROUP BY address)

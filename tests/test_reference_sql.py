@@ -12,6 +12,7 @@ PAIRS = [
     (ledger.latest_revision, ledger.LATEST_REVISION_SQL),
     (ledger.address_balance, ledger.ADDRESS_BALANCE_SQL),
     (ledger.unspent_outputs, ledger.UNSPENT_OUTPUTS_SQL),
+    (ledger.utxo_age_distribution, ledger.UTXO_AGE_DISTRIBUTION_SQL),
     (ledger.high_value_movements, ledger.HIGH_VALUE_MOVEMENTS_SQL),
     (ledger.new_address_activity, ledger.NEW_ADDRESS_ACTIVITY_SQL),
     (ledger.block_unique_addresses, ledger.BLOCK_UNIQUE_ADDRESSES_SQL),
