@@ -9,8 +9,10 @@ from coinweave.operators.versions import final_table, valid_ledger
 from coinweave.sources import tables as t
 
 
-def final(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return final_table(t.read_table(spark, root, table), table)
+def final(spark: SparkSession, root: str, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Final rows of a stored table; with ``columns``, only those (and nothing wider) are read
+    and carried through the deduplication."""
+    return final_table(t.read_table(spark, root, table), table, columns)
 
 
 def final_in_months(spark: SparkSession, root: str, table: str, months) -> DataFrame:

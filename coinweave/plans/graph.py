@@ -25,7 +25,7 @@ def _store(spark, root):
 
 
 def tx_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return G.tx_vertices(final(spark, root, t.TXS))
+    return G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"]))
 
 
 def input_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +137,12 @@ def block_address_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_tx_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return Q.graph_tx_coverage(final(spark, root, t.TXS), t.read_table(spark, root, t.G_VERTICES))
+    return Q.graph_tx_coverage(final(spark, root, t.TXS, ["block_height", "txid"]),
+                               t.read_table(spark, root, t.G_VERTICES))
 
 
 def check_bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    expected = L.expected_graph_counts(final(spark, root, t.TXS), valid(spark, root))
+    expected = L.expected_graph_counts(final(spark, root, t.TXS, ["txid", "transaction_month"]), valid(spark, root))
     return Q.check_bulk_load(expected, Q.loaded_graph_counts(*_store(spark, root)))
 
 
@@ -149,7 +150,7 @@ def check_bulk_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _month_inputs(spark, root):
-    txs = final(spark, root, t.TXS)
+    txs = final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])
     v, si, so = _store(spark, root)
     month = scalar(GC.check_month(txs, v))
     month_txs = txs.where(F.col("transaction_month") == F.lit(month)) if month is not None else txs.limit(0)
@@ -199,7 +200,7 @@ def verify_graph_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_status(spark: SparkSession, root: str) -> DataFrame:
-    led = final(spark, root, t.BLOCKS).agg(F.max("height").alias("ledger_tip"))
+    led = final(spark, root, t.BLOCKS, ["height"]).agg(F.max("height").alias("ledger_tip"))
     g = Q.graph_tip(t.read_table(spark, root, t.G_VERTICES)).select(F.col("block_height").alias("graph_tip"))
     both = led.unionByName(g, allowMissingColumns=True).agg(F.max("ledger_tip").alias("ledger_tip"),
                                                           F.max("graph_tip").alias("graph_tip"))
@@ -216,7 +217,7 @@ def graph_resume_height(spark: SparkSession, root: str, explicit_start: int | No
     tip = scalar(v.agg(F.max("block_height")))
     if tip is None:
         return spark.range(1).select(F.lit(0).cast("bigint").alias("resume_height"))
-    cov = Q.graph_tx_coverage(final(spark, root, t.TXS).where(F.col("block_height") == F.lit(tip)), v)
+    cov = Q.graph_tx_coverage(final(spark, root, t.TXS, ["block_height", "txid"]).where(F.col("block_height") == F.lit(tip)), v)
     done = cov.agg(F.coalesce(F.bool_and("complete"), F.lit(False)).alias("c"))
     return done.select(F.when(F.col("c"), F.lit(tip + 1)).otherwise(F.lit(tip)).cast("bigint").alias("resume_height"))
 

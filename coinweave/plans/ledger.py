@@ -54,7 +54,8 @@ def block_address_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_value_totals(spark: SparkSession, root: str) -> DataFrame:
-    return L.block_value_totals(final(spark, root, t.OUTPUTS), final(spark, root, t.INPUTS))
+    return L.block_value_totals(final(spark, root, t.OUTPUTS, ["block_height", "value"]),
+                                final(spark, root, t.INPUTS, ["block_height", "prevout_value"]))
 
 
 def address_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +64,10 @@ def address_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def block_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per standing block with its transaction, address and value figures."""
-    blocks = pick_blocks(final(spark, root, t.BLOCKS)).select(
+    blocks = pick_blocks(final(spark, root, t.BLOCKS, ["height", "hash", "time"])).select(
         F.col("height").alias("block_height"), F.col("hash").alias("block_hash"),
         F.col("time").alias("block_time"))
-    txs = (final(spark, root, t.TXS).groupBy("block_height")
+    txs = (final(spark, root, t.TXS, ["block_height", "txid"]).groupBy("block_height")
            .agg(F.count_distinct("txid").alias("tx_count")))
     v = valid(spark, root)
     sides = L.block_address_sides(v)
@@ -88,7 +89,7 @@ def block_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hash_sample(spark: SparkSession, root: str, seed: str = "42", n: int = 5) -> DataFrame:
     """The first ``n`` final transactions by seeded MD5 of the txid (ties by txid)."""
-    cand = final(spark, root, t.TXS).select("txid", "block_height").withColumn("_h", seeded_hash("txid", seed))
+    cand = final(spark, root, t.TXS, ["txid", "block_height"]).select("txid", "block_height").withColumn("_h", seeded_hash("txid", seed))
     top = cand.orderBy("_h", "txid").limit(n)
     return top.select("txid", "block_height",
                       F.row_number().over(Window.orderBy("_h", "txid")).cast("int").alias("sample_rank"))
@@ -111,11 +112,11 @@ def sample_heights(spark: SparkSession, root: str, n: int | None = 20, seed: str
 
 
 def expected_graph_counts(spark: SparkSession, root: str) -> DataFrame:
-    return L.expected_graph_counts(final(spark, root, t.TXS), valid(spark, root))
+    return L.expected_graph_counts(final(spark, root, t.TXS, ["txid", "transaction_month"]), valid(spark, root))
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
-    txs = final(spark, root, t.TXS).select("block_hash")
+    txs = final(spark, root, t.TXS, ["block_hash"]).select("block_hash")
     hashes = t.read_table(spark, root, t.BLOCKS).select(F.col("hash").alias("block_hash")).distinct()
     return txs.join(hashes, "block_hash", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
 
@@ -123,7 +124,7 @@ def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
 def check_hash_confusion(spark: SparkSession, root: str) -> DataFrame:
     def confused(df):
         return df.agg(F.count_if((F.col("block_hash") == F.col("hash")) | (F.col("block_hash") == F.col("txid"))).alias("rows"))
-    txs = confused(final(spark, root, t.TXS)).select(F.lit("transactions").alias("table"), "rows")
+    txs = confused(final(spark, root, t.TXS, ["block_hash", "hash", "txid"])).select(F.lit("transactions").alias("table"), "rows")
     led = confused(final(spark, root, t.LEDGER)).select(F.lit("addresses").alias("table"), "rows")
     return txs.unionByName(led)
 
@@ -139,7 +140,8 @@ def utxo_spend_chains(spark: SparkSession, root: str, month: int | None = None,
 
 
 def addressless_outputs(spark: SparkSession, root: str, height=None, limit: int = 100) -> DataFrame:
-    return L.addressless_outputs(final(spark, root, t.OUTPUTS), height, limit)
+    cols = ["block_height", "txid", "vout_index", "n", "value", "scriptPubKey_type", "scriptPubKey_address"]
+    return L.addressless_outputs(final(spark, root, t.OUTPUTS, cols), height, limit)
 
 
 def addressless_inputs(spark: SparkSession, root: str, height=None, limit: int = 100) -> DataFrame:
@@ -162,7 +164,8 @@ def scan_table_final(spark: SparkSession, root: str, from_month: int = 202401, t
     """
     validate_month_range(from_month, to_month)
     df = t.read_table(spark, root, t.TXS).where(F.col("transaction_month").between(from_month, to_month))
-    df = final_table(df, t.TXS)
+    df = final_table(df, t.TXS, ["block_hash", "block_height", "block_time", "txid", "hash", "version", "size",
+                                 "vsize", "weight", "locktime", "fee", "revision", "transaction_month"])
     if heights is not None:
         lo, hi = heights
         df = df.where(F.col("block_height").between(lo, hi))
@@ -175,7 +178,7 @@ def block_at_height(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chain_bounds(spark: SparkSession, root: str, after_month: int = 202412) -> DataFrame:
-    b = final(spark, root, t.BLOCKS)
+    b = final(spark, root, t.BLOCKS, ["height", "block_month"])
     return b.agg(F.max("height").alias("max_height"), F.max("block_month").cast("int").alias("max_month"),
                  F.min(F.when(F.col("block_month") > after_month, F.col("height"))).alias("first_height_after"))
 
@@ -191,7 +194,7 @@ def blocks_in_month(spark: SparkSession, root: str, month: int | None = None) ->
 
 
 def block_txids(spark: SparkSession, root: str) -> DataFrame:
-    return final(spark, root, t.TXS).select("block_height", "txid").distinct().orderBy("block_height", "txid")
+    return final(spark, root, t.TXS, ["block_height", "txid"]).select("block_height", "txid").distinct().orderBy("block_height", "txid")
 
 
 def block_ledger_rows(spark: SparkSession, root: str, height=None) -> DataFrame:

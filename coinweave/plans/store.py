@@ -72,7 +72,7 @@ GRAPH_FILES = {"tx_vertices": VERTEX_CSV, "input_to_tx": INPUT_CSV, "tx_to_outpu
 def lean_graph(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three lean graph frames with a ``month`` column, in export column order."""
     v = valid(spark, root)
-    vert = G.tx_vertices(final(spark, root, t.TXS)).select(
+    vert = G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])).select(
         F.col("vid").alias(":VID"), "txid", "hash", "block_hash", "block_height", "block_time", "month")
     ins = G.input_edges(v).select(F.col("src").alias(":SRC"), F.col("dst").alias(":DST"), F.col("rank").alias(":RANK"),
                                   "txid", "input_index", "utxo_txid", "utxo_vout", "value", "month")
@@ -203,7 +203,7 @@ def bulk_build_graph(spark: SparkSession, root: str, graph_dir: str | None = Non
     source within each month for traversal joins. Returns (month, kind, rows) written."""
     graph_dir = graph_dir or work_dir(spark, "graph")
     v = valid(spark, root)
-    frames = {"tx_vertex": (G.tx_vertices(final(spark, root, t.TXS)), "vid"),
+    frames = {"tx_vertex": (G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])), "vid"),
               "input_edge": (G.input_edges(v), "src"), "output_edge": (G.output_edges(v), "src")}
     if from_month is None or to_month is None:
         bounds = (frames["tx_vertex"][0].select("month").unionByName(frames["input_edge"][0].select("month"))
@@ -282,7 +282,7 @@ def _feed_ntx_by_height(spark, root) -> DataFrame:
 
 def block_completeness(spark: SparkSession, root: str) -> DataFrame:
     exp = _feed_ntx_by_height(spark, root)
-    have = (final(spark, root, t.TXS).groupBy(F.col("block_height").alias("height"))
+    have = (final(spark, root, t.TXS, ["block_height", "txid"]).groupBy(F.col("block_height").alias("height"))
             .agg(F.count_distinct("txid").alias("existing")))
     j = exp.join(have, "height", "left").select("height", F.col("ntx").alias("expected"),
                                                 F.coalesce("existing", F.lit(0)).alias("existing"))
@@ -302,7 +302,7 @@ def resume_height(spark: SparkSession, root: str, explicit_start: int | None = N
         return one.select(F.lit(0).cast("bigint").alias("resume_height"))
     feed_ntx = scalar(_feed_ntx_by_height(spark, root).where(F.col("height") == tip).select("ntx"))
     expected = feed_ntx if feed_ntx is not None else scalar(blocks.where(F.col("height") == tip).agg(F.max("nTx")))
-    existing = scalar(final(spark, root, t.TXS).where(F.col("block_height") == tip).agg(F.count_distinct("txid")))
+    existing = scalar(final(spark, root, t.TXS, ["block_height", "txid"]).where(F.col("block_height") == tip).agg(F.count_distinct("txid")))
     complete = expected is not None and expected > 0 and existing == expected
     return one.select(F.lit(tip + 1 if complete else tip).cast("bigint").alias("resume_height"))
 

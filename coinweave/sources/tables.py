@@ -36,6 +36,16 @@ MONTH_COLUMN = {
     LEDGER: "address_month",
 }
 
+# Calendar columns computed from the block time of the same row: rows that agree on the block
+# time agree on these too.
+DERIVED_FROM = {
+    BLOCKS: {c: "time" for c in ("block_datetime", "block_date", "block_month")},
+    TXS: {c: "block_time" for c in ("transaction_datetime", "transaction_date", "transaction_month")},
+    INPUTS: {c: "block_time" for c in ("input_datetime", "input_date", "input_month")},
+    OUTPUTS: {c: "block_time" for c in ("output_datetime", "output_date", "output_month")},
+    LEDGER: {c: "block_time" for c in ("address_datetime", "address_date", "address_month")},
+}
+
 LEDGER_COLUMNS = ["address", "direction", "txid", "hash", "block_hash", "block_height", "block_time",
                   "utxo_txid", "utxo_vout", "source_index", "value", "value_delta", "revision"]
 
