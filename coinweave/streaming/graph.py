@@ -80,11 +80,16 @@ def run_graph_stream(spark: SparkSession, txs_landing: str, ledger_landing: str,
         try:
             new_txs = batch.where(F.col("kind") == "tx").select(F.from_json("row", txs_schema).alias("r")).select("r.*")
             new_led = batch.where(F.col("kind") == "ledger").select(F.from_json("row", ledger_schema).alias("r")).select("r.*")
-            raw.write(new_txs, "txs", batch_id)
-            raw.write(new_led, "ledger", batch_id)
+            raw.write(new_txs, "txs", batch_id, partition_by="transaction_month")
+            raw.write(new_led, "ledger", batch_id, partition_by="address_month")
             bt = raw.spark.read.parquet(raw.path("txs", batch_id))
             bl = raw.spark.read.parquet(raw.path("ledger", batch_id))
-            prev_t, prev_l = raw.read("txs", below=batch_id), raw.read("ledger", below=batch_id)
+            # Rows of one transaction share its block and so its month: earlier state is read
+            # only for the months this batch touches (partition pruning), not the whole history.
+            months = sorted({r[0] for r in bt.select("transaction_month").union(bl.select("address_month"))
+                             .distinct().collect()})
+            prev_t = raw.read("txs", below=batch_id, months=("transaction_month", months))
+            prev_l = raw.read("ledger", below=batch_id, months=("address_month", months))
             all_t = bt if prev_t is None else prev_t.drop("batch").unionByName(bt)
             all_l = bl if prev_l is None else prev_l.drop("batch").unionByName(bl)
             touched = bt.select("txid").unionByName(bl.select("txid")).distinct()
