@@ -142,12 +142,11 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
                 .select("src", "dst", "L", F.col("v").alias("cur"), F.concat("path", F.array("v")).alias("path"),
                         F.concat("ranks", F.array("rank")).alias("ranks"), (F.col("k") + 1).alias("k")))
         step = checkpointed(step)
-        n = step.count()
-        _check_budget(n, budget, "the shortest-path set", k + 1)
+        total, n = step.agg(F.count(F.lit(1)), F.count_if(F.col("k") < F.col("L"))).first()
+        _check_budget(total, budget, "the shortest-path set", k + 1)
         fin = step.where(F.col("k") == F.col("L"))
         done = fin if done is None else done.unionByName(fin)
-        paths = checkpointed(step.where(F.col("k") < F.col("L")))
-        n = paths.count()
+        paths = step.where(F.col("k") < F.col("L"))
     if done is None:
         return trivial.select("src", "dst", F.col("steps").cast("int").alias("steps"), "path", "ranks")
     return done.select("src", "dst", F.col("k").cast("int").alias("steps"), "path", "ranks").unionByName(

@@ -32,7 +32,10 @@ LAYOUT = {
 def ingest_batch(feed: DataFrame, store: BatchStore, batch_id: int) -> None:
     """Validate, deduplicate and unfold one batch of feed rows, then commit it."""
     spark = feed.sparkSession
-    parsed = FD.parse_feed(feed)
+    # JSON is parsed once: the parsed lines are staged, and the quarantine, the choice of one
+    # fetch per block and the unfolding all read the staged table.
+    store.write(FD.parse_feed(feed), "parsed", batch_id)
+    parsed = spark.read.parquet(store.path("parsed", batch_id))
     store.write(FD.quarantine(parsed), "quarantine", batch_id)
     blocks = FD.feed_blocks(parsed)
     earlier = store.read("blocks", below=batch_id)
