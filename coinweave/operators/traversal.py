@@ -217,7 +217,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     e = checkpointed(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     for _ in range(max_rounds):
         nxt = checkpointed(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so one full outer join tells whether they differ.
+        changed = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["a", "b"], "full")
+                   .where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count())
         e = nxt
         if changed == 0:
             break
