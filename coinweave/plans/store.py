@@ -82,65 +82,74 @@ def lean_graph(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def export_graph_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``<out>/<file>/month=<YYYYMM>/part-*.csv`` with header lines for every month from
-    the lowest to the highest present; amounts in fixed 8-place notation, nulls empty.
+    """Write ``<out>/month=<YYYYMM>/file=<name>/part-*`` CSV files with a header line, for every
+    month from the lowest to the highest present, the three file types side by side.
 
-    Months without rows get a header-only file. Returns (month, file, rows) counted from the
-    files read back.
+    One write: rows become CSV text lines (``to_csv``; amounts in fixed 8-place notation, nulls
+    empty), each (month, file) group is one task and one file, and its header line sorts first.
+    Months without rows get a header-only file. Returns (month, file, rows) read back.
     """
     out_dir = out_dir or work_dir(spark, "graph-csv")
     frames = lean_graph(spark, root)
-    months = frames["tx_vertices"].select("month").unionByName(frames["input_to_tx"].select("month")) \
-        .unionByName(frames["tx_to_output"].select("month")).agg(F.min("month"), F.max("month")).first()
-    if months[0] is None:
+    bounds = (frames["tx_vertices"].select("month").unionByName(frames["input_to_tx"].select("month"))
+              .unionByName(frames["tx_to_output"].select("month")).agg(F.min("month"), F.max("month")).first())
+    if bounds[0] is None:
         return spark.createDataFrame([], "month int, file string, rows bigint")
-    all_months = _month_range(int(months[0]), int(months[1]))
+    all_months = _month_range(int(bounds[0]), int(bounds[1]))
+    lines = None
     for name, df in frames.items():
-        if "value" in df.columns:
-            df = df.withColumn("value", F.col("value").cast(MONEY).cast("string"))
-        (df.repartition("month").sortWithinPartitions("month", df.columns[0]).write.mode("overwrite")
-           .partitionBy("month").option("header", True).option("emptyValue", "").csv(f"{out_dir}/{name}"))
-    counts = graph_csv_counts(spark, out_dir).collect()
-    for name, df in frames.items():
-        present = {r["month"] for r in counts if r["file"] == name}
-        header = ",".join(df.drop("month").columns) + "\n"
-        for m in all_months:
-            if m not in present:
-                _write_text(spark, f"{out_dir}/{name}/month={m}/part-00000-header-only.csv", header)
-    return _with_month_grid(spark, csv_grid(spark, out_dir), graph_csv_counts(spark, out_dir))
+        cols = [c for c in df.columns if c != "month"]
+        body = df.select("month", *[F.col(c).cast(MONEY).cast("string").alias(c) if c == "value" else F.col(c)
+                                    for c in cols])
+        text = body.select("month", F.lit(name).alias("file"), F.lit(1).alias("_order"),
+                           F.to_csv(F.struct(*cols)).alias("value"))
+        lines = text if lines is None else lines.unionByName(text)
+    headers = spark.createDataFrame(
+        [(m, name, 0, ",".join(c for c in df.columns if c != "month")) for m in all_months
+         for name, df in frames.items()], "month int, file string, _order int, value string")
+    (lines.unionByName(headers).repartition("month", "file").sortWithinPartitions("month", "file", "_order", "value")
+     .drop("_order").write.mode("overwrite").partitionBy("month", "file").text(out_dir))
+    return graph_csv_counts(spark, out_dir)
 
 
-def csv_grid(spark: SparkSession, csv_dir: str, from_month=None, to_month=None) -> list[tuple[int, str]]:
-    """(month, file) of every exported month folder, header-only ones included."""
-    jvm = spark.sparkContext._jvm
-    grid = []
-    for name in GRAPH_FILES:
-        p = jvm.org.apache.hadoop.fs.Path(f"{csv_dir}/{name}")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith("month="):
-                m = int(n.split("=", 1)[1])
-                if from_month is None or from_month <= m <= to_month:
-                    grid.append((m, name))
-    return grid
+def read_graph_csv(spark: SparkSession, csv_dir: str, name: str, from_month: int | None = None,
+                   to_month: int | None = None) -> DataFrame:
+    """One exported file type, typed by position from the declared schema (no inference),
+    with its ``month``."""
+    df = (spark.read.schema(GRAPH_FILES[name].add("month", T.IntegerType()).add("file", T.StringType()))
+          .option("header", True).option("basePath", csv_dir).csv(f"{csv_dir}/month=*/file={name}"))
+    if from_month is not None:
+        df = df.where(F.col("month").between(from_month, to_month))
+    return df.drop("file")
 
 
-def _with_month_grid(spark: SparkSession, grid, counts: DataFrame) -> DataFrame:
-    g = spark.createDataFrame(grid, "month int, file string")
-    return g.join(counts, ["month", "file"], "left").select("month", "file", F.coalesce("rows", F.lit(0)).alias("rows"))
+def csv_grid(spark: SparkSession, csv_dir: str, from_month=None, to_month=None) -> DataFrame:
+    """(month, file) of every exported file folder, header-only ones included, from a listing
+    of the partition folders (metadata only; a few folders per month)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{csv_dir}/month=*/file=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    grid = []
+    for st in fs.globStatus(pattern) or []:
+        f = st.getPath()
+        m = int(f.getParent().getName().split("=", 1)[1])
+        if from_month is None or from_month <= m <= to_month:
+            grid.append((m, f.getName().split("=", 1)[1]))
+    return spark.createDataFrame(grid, "month int, file string")
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file through the cluster file system (a header-only CSV)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+def graph_csv_counts(spark: SparkSession, csv_dir: str, from_month=None, to_month=None) -> DataFrame:
+    counts = None
+    for name in GRAPH_FILES:
+        c = (read_graph_csv(spark, csv_dir, name, from_month, to_month).groupBy("month")
+             .agg(F.count(F.lit(1)).alias("rows")).select("month", F.lit(name).alias("file"), "rows"))
+        counts = c if counts is None else counts.unionByName(c)
+    return _with_month_grid(csv_grid(spark, csv_dir, from_month, to_month), counts)
 
 
+def _with_month_grid(grid: DataFrame, counts: DataFrame) -> DataFrame:
+    return (grid.join(counts, ["month", "file"], "left")
+            .select("month", "file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
 def _month_range(lo: int, hi: int) -> list[int]:
@@ -151,25 +160,6 @@ def _month_range(lo: int, hi: int) -> list[int]:
     return out
 
 
-def read_graph_csv(spark: SparkSession, csv_dir: str, name: str, from_month: int | None = None,
-                   to_month: int | None = None) -> DataFrame:
-    """One exported file type, typed by position from the declared schema (no inference)."""
-    df = spark.read.schema(GRAPH_FILES[name].add("month", T.IntegerType())).option("header", True).csv(f"{csv_dir}/{name}")
-    if from_month is not None:
-        df = df.where(F.col("month").between(from_month, to_month))
-    return df
-
-
-def graph_csv_counts(spark: SparkSession, csv_dir: str, from_month=None, to_month=None) -> DataFrame:
-    out = None
-    for name in GRAPH_FILES:
-        c = (read_graph_csv(spark, csv_dir, name, from_month, to_month).groupBy("month")
-             .agg(F.count(F.col(GRAPH_FILES[name].fields[0].name)).alias("rows"))
-             .select("month", F.lit(name).alias("file"), "rows"))
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
 def import_graph_csv(spark: SparkSession, root: str, csv_dir: str | None = None, from_month: int | None = None,
                      to_month: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Load exported graph CSV files into typed graph tables (Parquet, by month).
@@ -190,7 +180,7 @@ def import_graph_csv(spark: SparkSession, root: str, csv_dir: str | None = None,
              .select(F.col("month").cast("int").alias("month"), F.lit(name).alias("file"), "rows"))
         out = c if out is None else out.unionByName(c)
     # Months with a header-only file load zero rows.
-    return _with_month_grid(spark, csv_grid(spark, csv_dir, from_month, to_month), out)
+    return _with_month_grid(csv_grid(spark, csv_dir, from_month, to_month), out)
 
 
 # ------------------------------------------------------------------ bulk graph build
