@@ -31,11 +31,11 @@ LAYOUT = {
 
 def ingest_batch(feed: DataFrame, store: BatchStore, batch_id: int) -> None:
     """Validate, deduplicate and unfold one batch of feed rows, then commit it."""
-    spark = feed.sparkSession
     # JSON is parsed once: the parsed lines are staged, and the quarantine, the choice of one
     # fetch per block and the unfolding all read the staged table.
-    store.write(FD.parse_feed(feed), "parsed", batch_id)
-    parsed = spark.read.parquet(store.path("parsed", batch_id))
+    parsed = FD.parse_feed(feed)
+    store.write(parsed, "parsed", batch_id)
+    parsed = store.read_batch("parsed", batch_id, parsed)
     store.write(FD.quarantine(parsed), "quarantine", batch_id)
     blocks = FD.feed_blocks(parsed)
     earlier = store.read("blocks", below=batch_id)
@@ -43,7 +43,7 @@ def ingest_batch(feed: DataFrame, store: BatchStore, batch_id: int) -> None:
         blocks = blocks.join(earlier.select("hash").distinct(), "hash", "left_anti")
     staged_blocks = blocks.withColumn("block_month", utc_month("time"))
     store.write(staged_blocks, "staged_blocks", batch_id, partition_by="block_month")
-    staged = spark.read.parquet(store.path("staged_blocks", batch_id))
+    staged = store.read_batch("staged_blocks", batch_id, staged_blocks)
     txs = U.transactions(staged)
     ins, outs = U.inputs(txs), U.outputs(txs)
     tables = {"blocks": U.block_headers(staged), "transactions": U.stored_transactions(txs),

@@ -82,8 +82,8 @@ def run_graph_stream(spark: SparkSession, txs_landing: str, ledger_landing: str,
             new_led = batch.where(F.col("kind") == "ledger").select(F.from_json("row", ledger_schema).alias("r")).select("r.*")
             raw.write(new_txs, "txs", batch_id, partition_by="transaction_month")
             raw.write(new_led, "ledger", batch_id, partition_by="address_month")
-            bt = raw.spark.read.parquet(raw.path("txs", batch_id))
-            bl = raw.spark.read.parquet(raw.path("ledger", batch_id))
+            bt = raw.read_batch("txs", batch_id, new_txs)
+            bl = raw.read_batch("ledger", batch_id, new_led)
             # Rows of one transaction share its block and so its month: earlier state is read
             # only for the months this batch touches (partition pruning), not the whole history.
             months = sorted({r[0] for r in bt.select("transaction_month").union(bl.select("address_month"))
