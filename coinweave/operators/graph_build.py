@@ -98,8 +98,8 @@ def rich_edges(final_ledger: DataFrame) -> DataFrame:
     d = lower_dir()
     rows = final_ledger.where(nonempty("address") & nonempty("txid") & d.isin("input", "output"))
     is_in = d == "input"
-    txt = lambda c: F.coalesce(F.col(c), F.lit(""))
-    num = lambda c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint"))
+    txt = lambda c: F.coalesce(F.col(c), F.lit(""))
+    num = lambda c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint"))
     e = rows.select(
         F.when(is_in, F.lit("input_to_tx")).otherwise(F.lit("tx_to_output")).alias("edge_type"),
         F.when(is_in, addr_vid("address")).otherwise(tx_vid("txid")).alias("src"),

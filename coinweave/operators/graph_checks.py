@@ -53,7 +53,7 @@ def _multiset_check(code: str, month_txs: DataFrame, expected: DataFrame, actual
                 F.count_if(~F.coalesce(F.col("_e"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_a"), F.lit(0)))).alias("_bad"),
                 F.sum(F.coalesce("_e", F.lit(0))).alias("_ne"), F.sum(F.coalesce("_a", F.lit(0))).alias("_na")))
     j = month_txs.select("txid", "block_height").join(diff, "txid", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
     return check_rows(j, [Check(code, z("_bad") == 0, z("_ne"), z("_na"))], height=F.col("block_height"),
                       txid=F.col("txid"))
 
@@ -61,7 +61,7 @@ def _multiset_check(code: str, month_txs: DataFrame, expected: DataFrame, actual
 def check_tx_edges(month_txs: DataFrame, lean_in: DataFrame, lean_out: DataFrame,
                    g_in: DataFrame, g_out: DataFrame) -> DataFrame:
     ids = month_txs.select("txid")
-    r8 = lambda c: F.round(F.col(c), 8)
+    r8 = lambda c: F.round(F.col(c), 8)
     tup_in = ["src", "dst", "rank", "utxo_txid", "utxo_vout"]
     exp_in = lean_in.join(ids, "txid", "left_semi").select("txid", *tup_in, r8("value").alias("value"))
     gi = g_in.withColumn("txid", F.expr("substring(dst, 4)"))
@@ -91,7 +91,7 @@ def check_utxo_chains(chains: DataFrame, g_in: DataFrame, g_out: DataFrame, requ
     out_ok = F.coalesce(F.col("_no"), F.lit(0)) == 1
     in_ok = F.coalesce(F.col("_ni"), F.lit(0)) == 1
     both = out_ok & in_ok
-    near = lambda a, b: F.abs(a.cast("double") - b.cast("double")) <= F.lit(TOL)
+    near = lambda a, b: F.abs(a.cast("double") - b.cast("double")) <= F.lit(TOL)
     checks = [
         Check("OUT_EDGE_EXISTS", out_ok, F.lit(1), F.coalesce(F.col("_no"), F.lit(0))),
         Check("IN_EDGE_EXISTS", in_ok, F.lit(1), F.coalesce(F.col("_ni"), F.lit(0))),

@@ -137,7 +137,7 @@ def loaded_graph_counts(vertices: DataFrame, in_edges: DataFrame, out_edges: Dat
 
 def check_bulk_load(expected: DataFrame, loaded: DataFrame) -> DataFrame:
     j = expected.join(loaded, "month", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
     out = j.select("month", z("tx_count").alias("expected_tx"), z("loaded_tx").alias("loaded_tx"),
                    z("input_count").alias("expected_inputs"), z("loaded_inputs").alias("loaded_inputs"),
                    z("output_count").alias("expected_outputs"), z("loaded_outputs").alias("loaded_outputs"))

@@ -337,7 +337,7 @@ def read_block_range(spark: SparkSession, fetch, start: int, stop: int, batch_si
 
 def read_block_range_from_feed(spark: SparkSession, root: str, start: int | None = None,
                                stop: int | None = None) -> DataFrame:
-    """The same contract served by the stored feed instead of a live node: heights
+    """The same fetch served by the stored feed instead of a live node: heights
     ``start..stop`` (default: the feed's lowest to highest valid height) joined to the valid
     feed blocks; a height the feed cannot serve is a failed fetch, and only heights below the
     lowest failure are kept. Returns ``height, hash, body``."""
