@@ -14,6 +14,7 @@ from coinweave.functions.exprs import lower_dir, utc_month
 from coinweave.operators import ledger as L
 from coinweave.operators import traversal as TR
 from coinweave.operators.graph_build import addr_vid
+from coinweave.operators.versions import final_table, valid_ledger
 from coinweave.plans.common import valid
 from coinweave.sources import tables as t
 
@@ -73,8 +74,10 @@ def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_reachable_by_received(spark: SparkSession, root: str, max_hops: int = 3, k: int = 20) -> DataFrame:
     reach = address_k_hop(spark, root, max_hops)
-    recv = L.received_by_address(valid(spark, root)).select(addr_vid("address").alias("address"),
-                                                             F.col("value").alias("_r"))
+    # Only the reached addresses' ledger rows are deduplicated (address is part of the key).
+    reached = reach.select(F.expr("substring(address, 6)").alias("address")).distinct()
+    rows = valid_ledger(final_table(t.read_table(spark, root, t.LEDGER).join(reached, "address", "left_semi"), t.LEDGER))
+    recv = L.received_by_address(rows).select(addr_vid("address").alias("address"), F.col("value").alias("_r"))
     j = reach.join(recv, "address", "left").withColumn("total_received", F.coalesce("_r", F.lit(0)).cast(WIDE))
     ranked = TR.rank_within(j, "seed", [F.col("total_received").desc(), F.col("address").asc()], k)
     return ranked.select("seed", "address", "hops", "total_received", "rank")
@@ -96,7 +99,9 @@ def trace_funds(spark: SparkSession, root: str, max_steps: int = 6) -> DataFrame
         F.expr("element_at(ranks, 2 * step - 1)").alias("_in_rank"),
         F.expr("substring(element_at(path, 2 * step + 1), 6)").alias("_to"),
         F.expr("element_at(ranks, 2 * step)").alias("_out_rank"))
-    v = valid(spark, root)
+    # Only the path transactions' ledger rows are deduplicated (txid is part of the key).
+    on_path = s.select("txid").distinct()
+    v = valid_ledger(final_table(t.read_table(spark, root, t.LEDGER).join(on_path, "txid", "left_semi"), t.LEDGER))
     blk = v.groupBy("txid").agg(F.min(F.struct("block_height", "block_time")).alias("_b"))
     deb = (v.where(lower_dir() == "input").groupBy(F.col("address").alias("_from"), "txid",
                                                      F.col("source_index").alias("_in_rank"))
