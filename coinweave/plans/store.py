@@ -15,7 +15,7 @@ from coinweave.operators.versions import final_table
 from coinweave.plans.common import final, scalar, valid
 from coinweave.plans.feed import load_feed_blocks
 from coinweave.plans.ingest import ingest_feed
-from coinweave.session import work_dir
+from coinweave.session import checkpointed, work_dir
 from coinweave.sources import tables as t
 from coinweave.sources.batches import BatchStore
 
@@ -329,6 +329,9 @@ def read_block_range(spark: SparkSession, fetch, start: int, stop: int, batch_si
 
     n_parts = max(1, (stop - start + batch_size) // batch_size)
     got = heights.repartitionByRange(n_parts, "height").mapInPandas(run, "height long, body string, error string")
+    # Fetched once: the result is materialised before the first failure is looked up, so the
+    # node is not asked twice and both steps see the same answers.
+    got = checkpointed(got)
     first_bad = got.where(F.col("error").isNotNull()).agg(F.min("height").alias("_bad"))
     bad = scalar(first_bad)
     kept = got if bad is None else got.where(F.col("height") < bad)
