@@ -35,8 +35,8 @@ def address_report_rows(final_ledger: DataFrame) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, fmt: str) -> None:
-    """A single-file CSV (with header) or JSON-lines report; reports are small summaries."""
-    w = df.coalesce(1).write.mode("overwrite")
+    """A CSV (a header line in every part file) or JSON-lines report folder."""
+    w = df.write.mode("overwrite")
     if fmt == "csv":
         w.option("header", True).csv(path)
     else:
@@ -82,12 +82,11 @@ def lean_graph(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def export_graph_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``<out>/month=<YYYYMM>/file=<name>/part-*`` CSV files with a header line, for every
-    month from the lowest to the highest present, the three file types side by side.
-
-    One write: rows become CSV text lines (``to_csv``; amounts in fixed 8-place notation, nulls
-    empty), each (month, file) group is one task and one file, and its header line sorts first.
-    Months without rows get a header-only file. Returns (month, file, rows) read back.
+    """Write ``<out>/month=<YYYYMM>/file=<name>/part-*.csv`` with a header line in every part
+    file, for every month from the lowest to the highest present, the three file types side by
+    side. Amounts are in fixed 8-place notation, nulls are empty fields. Each file type is one
+    distributed write (appending its ``file=`` folders); months without rows get a header-only
+    file. Returns (month, file, rows) read back.
     """
     out_dir = out_dir or work_dir(spark, "graph-csv")
     frames = lean_graph(spark, root)
@@ -96,22 +95,31 @@ def export_graph_csv(spark: SparkSession, root: str, out_dir: str | None = None)
     if bounds[0] is None:
         return spark.createDataFrame([], "month int, file string, rows bigint")
     all_months = _month_range(int(bounds[0]), int(bounds[1]))
-    lines = None
     for name, df in frames.items():
         cols = [c for c in df.columns if c != "month"]
-        body = df.select("month", *[F.col(c).cast(MONEY).cast("string").alias(c) if c == "value" else F.col(c)
-                                    for c in cols])
-        text = body.select("month", F.lit(name).alias("file"), F.lit(1).alias("_order"),
-                           F.to_csv(F.struct(*cols)).alias("value"))
-        lines = text if lines is None else lines.unionByName(text)
-    headers = spark.createDataFrame(
-        [(m, name, 0, ",".join(c for c in df.columns if c != "month")) for m in all_months
-         for name, df in frames.items()], "month int, file string, _order int, value string")
-    (lines.unionByName(headers).repartition("month", "file").sortWithinPartitions("month", "file", "_order", "value")
-     .drop("_order").write.mode("overwrite").partitionBy("month", "file").text(out_dir))
+        body = df.select(*[F.col(c).cast(MONEY).cast("string").alias(c) if c == "value" else F.col(c) for c in cols],
+                         "month", F.lit(name).alias("file"))
+        (body.sortWithinPartitions("month", cols[0]).write.mode("append").partitionBy("month", "file")
+         .option("header", True).option("emptyValue", "").csv(out_dir))
+    present = {(m, f) for m, f in csv_grid(spark, out_dir).collect()}
+    for name, df in frames.items():
+        header = ",".join(c for c in df.columns if c != "month") + "\n"
+        for m in all_months:
+            if (m, name) not in present:
+                _write_text(spark, f"{out_dir}/month={m}/file={name}/part-00000-header-only.csv", header)
     return graph_csv_counts(spark, out_dir)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file through the cluster file system (a header-only CSV)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 def read_graph_csv(spark: SparkSession, csv_dir: str, name: str, from_month: int | None = None,
                    to_month: int | None = None) -> DataFrame:
     """One exported file type, typed by position from the declared schema (no inference),
