@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coinweave.session import work_dir
 from coinweave.sources.tables import read_table
 
 
@@ -18,6 +19,14 @@ def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     return read_table(spark, root, name).select(*columns)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read again: computed once, whatever uses it, and still
+    there when executors are lost."""
+    path = f"{work_dir(df.sparkSession, label)}/rows"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_columns(df: DataFrame, inputs: list[str], new: StructType,
                    compute: Callable[[], Callable[..., list[list]]]) -> DataFrame:
     """``df`` with the columns of ``new`` appended; input columns of the same names are replaced.

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from coinweave.llm.batches import append_columns, load
-from coinweave.session import checkpointed
+from coinweave.llm.batches import append_columns, load, stored
 
 WINDOW = 10
 # Item words in one automaton, about 100 MB of memory; larger item sets are searched in turns.
@@ -216,7 +215,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
         inputs = [text_col] if block == 0 else [text_col, "hit_spans", "hit_items"]
         out = append_columns(out, inputs, _FOUND, compute)
         if block + 1 < blocks:
-            out = checkpointed(out)  # so that one automaton is in memory at a time
+            out = stored(out, "hits")  # so that one automaton is in memory at a time
     return out
 
 

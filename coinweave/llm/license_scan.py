@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinweave.llm.batches import load
+from coinweave.llm.batches import load, stored
 from coinweave.llm.license_templates import all_templates
-from coinweave.session import checkpointed
 
 THRESHOLD = 0.8
 WHOLE = -1
@@ -49,7 +48,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]], id_col: str
     nothing. Repeated rows are reported once, null ids like others; other columns are ignored. The
     templates are a fixed list in the code, hence small enough to send to every task.
     """
-    known = checkpointed(template_bigrams(docs.sparkSession, templates))
+    known = stored(template_bigrams(docs.sparkSession, templates), "licence-templates")
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold
     least, most = known.agg(F.coalesce(F.min(F.when(F.col("size") > 0, F.col("size"))), F.lit(1)) * low, F.coalesce(F.max("size"), F.lit(0)) * high).first()
     lines = docs.select(F.col(id_col), F.split(_normal(F.col(text_col)), "\n").alias("_lines"))

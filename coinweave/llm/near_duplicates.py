@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweave.llm.bag_minhash import REGISTERS, WordHashes, band_keys, shingles, signatures, sketches
-from coinweave.llm.batches import load
+from coinweave.llm.batches import load, stored
 from coinweave.operators.traversal import connected_components
-from coinweave.session import checkpointed
 
 SIMILARITY = 0.8
 # Sketches estimate a similarity of 0.8 with a standard error of 0.03; pairs four of these below it
@@ -39,34 +38,32 @@ def _bag_key(found: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 def text_signatures(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """(id, bag, n, bands, sketch) of each row; ``bag`` names the multiset, ``n`` is its size."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    """(id, text_hash, bag, n, bands, sketch) of each row; ``bag`` names the multiset, ``n`` is its size."""
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
 
-        def made(ids: list, bags: list) -> pa.RecordBatch:
+        def made(rows: pa.RecordBatch, bags: list) -> pa.RecordBatch:
             registers = signatures(bags)
             return pa.RecordBatch.from_arrays([
-                pa.array(ids, type=kind), pa.array([_bag_key(*b) for b in bags], type=pa.binary()),
+                rows.column(0), rows.column(1), pa.array([_bag_key(*b) for b in bags], type=pa.binary()),
                 pa.array([int(b[1].sum()) for b in bags], type=pa.int64()),
                 pa.array(list(band_keys(registers)), type=pa.list_(pa.int64())),
-                pa.array(list(sketches(registers)), type=pa.list_(pa.int64()))], names=["id", "bag", "n", "bands", "sketch"])
+                pa.array(list(sketches(registers)), type=pa.list_(pa.int64()))], names=["id", "text_hash", "bag", "n", "bands", "sketch"])
 
         for part in parts:
-            kind = part.schema.types[0]
-            ids, bags, held = [], [], 0
-            for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+            first, bags, held = 0, [], 0
+            for text in part.column(2).to_pylist():
                 bags.append(np.unique(shingles(text, hashes), return_counts=True))
-                ids.append(name)
                 held += len(bags[-1][0])
                 if held > WORDS_AT_ONCE:
-                    yield made(ids, bags)
-                    ids, bags, held = [], [], 0
-            if ids:
-                yield made(ids, bags)
+                    yield made(part.slice(first, len(bags)), bags)
+                    first, bags, held = first + len(bags), [], 0
+            if bags:
+                yield made(part.slice(first), bags)
 
-    return source.mapInArrow(run, f"id {source.schema[0].dataType.simpleString()}, bag binary, n long, bands array<long>, sketch array<long>")
+    return source.mapInArrow(run, f"id {source.schema[0].dataType.simpleString()}, text_hash long, bag binary, n long, bands array<long>, sketch array<long>")
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
@@ -116,29 +113,33 @@ def _near(x: str, y: str, least: float) -> Column:
     return (F.least(a, b) >= least * F.greatest(a, b)) & (differ <= bound)
 
 
-def near_duplicate_links(texts: DataFrame, nodes: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, least: float = SIMILARITY) -> DataFrame:
     """(a, b, similarity) links that connect the same nodes as all links of at least ``least`` do.
 
-    ``nodes`` has node, n, bands and sketch of distinct multisets; ``texts`` has node and text.
+    ``nodes`` has node, n, bands and sketch of distinct multisets, and in ``first`` the id and the text
+    hash of a row of ``docs`` that holds it.
     """
     entries = nodes.select("node", "n", "sketch", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = checkpointed(entries.join(shared, "key"))
+    met = stored(entries.join(shared, "key"), "buckets")
     crowd = met.groupBy("node").agg(F.sum("size").alias("crowd"))
     leaders = (met.select("key", "node", "n", "sketch").join(crowd, "node")
                .groupBy("key").agg(F.max_by(F.struct("node", "n", "sketch"), F.struct("crowd", "node")).alias("leader")))
     led = met.join(leaders, "key").select("key", F.struct("node", "n", "sketch").alias("m"), "leader")
-    sets = checkpointed(_shingle_sets(texts.join(crowd, "node", "left_semi").select("node", "text")))
+    wanted = nodes.join(crowd, "node", "left_semi").select("node", "first")
+    held = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("first"), F.col(text_col).alias("text"))
+    # Rows that repeat both id and text come several times; one is as good as another.
+    sets = stored(_shingle_sets(held.join(wanted, "first").select("node", "text")).dropDuplicates(["node"]), "shingles")
     pairs = (led.where((F.col("m.node") != F.col("leader.node")) & _near("m", "leader", least))
              .select(F.col("leader.node").alias("a"), F.col("m.node").alias("b")).distinct())
-    star = checkpointed(_similarities(pairs, sets))
+    star = stored(_similarities(pairs, sets), "leader-links")
 
     # Members that are not linked to the leader of their bucket meet its other members.
     known = star.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "similarity")
     members = (led.where(F.col("m.node") != F.col("leader.node"))
                .join(known, (F.col("leader.node") == F.col("_a")) & (F.col("m.node") == F.col("_b")), "left")
                .select("key", F.struct("m.*", F.col("similarity").alias("near")).alias("m")))
-    members = checkpointed(members)
+    members = stored(members, "bucket-members")
     open_ones = members.where(F.coalesce(F.col("m.near"), F.lit(0.0)) < least).select("key", F.col("m").alias("o"))
     apart = F.coalesce(F.abs(F.col("m.near") - F.col("o.near")), F.lit(0.0))
     linked = F.coalesce(F.col("m.near"), F.lit(0.0)) >= least
@@ -148,26 +149,40 @@ def near_duplicate_links(texts: DataFrame, nodes: DataFrame, least: float = SIMI
     return star.unionByName(_similarities(rest, sets)).where(F.col("similarity") >= least)
 
 
+def _classes(docs: DataFrame, id_col: str, text_col: str, least: float) -> tuple[DataFrame, DataFrame]:
+    """The signed rows, and of each distinct multiset: bag, first (row), exact_id and its component."""
+    signed = stored(text_signatures(docs, text_col, id_col), "signatures")
+    row = F.struct("id", "text_hash")
+    bags = signed.groupBy("bag").agg(F.min(row).alias("first"), F.min("id").alias("exact_id"),
+                                     F.min_by(F.struct("n", "bands", "sketch"), row).alias("s"))
+    nodes = stored(bags.select(F.monotonically_increasing_id().alias("node"), "bag", "first", "exact_id", "s.*"), "texts")
+    links = stored(near_duplicate_links(docs, nodes.where("n > 0"), id_col, text_col, least), "links")
+    groups = connected_components(links.select("a", "b"))
+    return signed, nodes.select("node", "bag", "first", "exact_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """(id, class_id, exact_id, n_shingles), one row per row of ``docs``.
 
     ``class_id`` is the smallest id of the near copies, ``exact_id`` of the exact ones; a text without
     near copies has its own id in both. Texts of fewer than five words are near copies only of equal
-    ones. Null and blank texts have no words and are copies of each other. Ids are integers; rows
-    that repeat an id are returned as often. A null id gets the class of its text, which is null if
-    no row of that text has an id. Other columns are ignored, and an empty table has no classes.
+    ones. Null and blank texts have no words and are copies of each other. Rows that repeat an id are
+    returned as often. Null ids are never smallest; a class without any other has a null id. Other
+    columns are ignored, and an empty table has no classes.
     """
-    signed = checkpointed(text_signatures(docs, text_col, id_col))
-    first = F.min_by(F.struct("n", "bands", "sketch"), F.col("id"))
-    bags = signed.where(F.col("id").isNotNull()).groupBy("bag").agg(F.min("id").cast("long").alias("node"), first.alias("s"))
-    nodes = checkpointed(bags.select("bag", "node", "s.*"))
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    links = checkpointed(near_duplicate_links(texts, nodes.where("n > 0"), least))
-    groups = connected_components(links.select("a", "b"))
-    classes = nodes.select("bag", "node").join(groups, "node", "left").select(
-        "bag", F.col("node").alias("exact_id"), F.coalesce("component", "node").alias("class_id"))
-    return signed.select("id", "bag", "n").join(classes, "bag", "left").select(
-        F.col("id").alias(id_col), "class_id", "exact_id", F.col("n").alias("n_shingles"))
+    signed, texts = _classes(docs, id_col, text_col, least)
+    smallest = texts.groupBy("component").agg(F.min("exact_id").alias("class_id"))
+    classes = texts.join(smallest, "component").select("bag", "class_id", "exact_id")
+    return signed.select("id", "bag", "n").join(classes, "bag").select(F.col("id").alias(id_col), "class_id", "exact_id", F.col("n").alias("n_shingles"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of each class of near copies: the one with the smallest id."""
+    _, texts = _classes(docs, id_col, text_col, least)
+    stay = texts.groupBy("component").agg(F.min("first").alias("_first")).select("_first")
+    rows = docs.withColumn("_first", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")))
+    # Rows that repeat both id and text are copies that the join can't tell apart.
+    return rows.join(stay, "_first", "left_semi").dropDuplicates(["_first"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

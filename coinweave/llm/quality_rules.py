@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinweave.llm.batches import load
-from coinweave.session import checkpointed
+from coinweave.llm.batches import load, stored
 
 RULES = ("symbol_share", "duplicate_line_share", "repeated_word_share", "capital_share")
 MIN_WORDS = 50
@@ -122,23 +121,17 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
             .groupBy("stratum", "rule").agg(F.max_by(F.col("bin") - 1, F.struct(gain, "bin")).alias("cutoff")))
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_col: str = "text", id_col: str = "doc_id",
-          label_col: str = "quality", risk: Risk = Risk()) -> DataFrame:
-    """``docs`` without the text, with its measures, ``base_failed`` and ``kept``.
-
-    Texts are measured once; the narrow measures are written to the shared folder, joined with the
-    labels to choose cutoffs, and then judged. A document with several labels is good only if all
-    are 1; null labels are ignored. Without labels only the base rules reject. Rows with a null id
-    or stratum are judged too (a null stratum is one of its own); repeated rows are judged alike.
-    """
-    measured = checkpointed(text_measures(docs, text_col))
+def _cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, id_col: str, label_col: str, risk: Risk) -> DataFrame:
+    """One row per stratum with the cutoff of each rule, sent to all tasks if there are few strata."""
     known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg((F.min(label_col) > 0).alias("good"))
     labelled = (measured.where(~base_failed()).select(F.col(id_col).alias("_id"), F.col(stratum).cast("string").alias("stratum"), *RULES)
                 .join(known, "_id"))
-    wide = (choose_cutoffs(labelled, risk).groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
-            .select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"_{r}") for r in RULES]))
-    wide = checkpointed(wide)
-    cutoffs = F.broadcast(wide) if wide.count() <= BROADCAST_STRATA else wide
+    wide = stored(choose_cutoffs(labelled, risk).groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+                  .select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"_{r}") for r in RULES]), "cutoffs")
+    return F.broadcast(wide) if wide.count() <= BROADCAST_STRATA else wide
+
+
+def _verdicts(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     rejected = F.lit(False)
     for r in RULES:
         rejected = rejected | F.coalesce(_bin(r) > F.col(f"_{r}"), F.lit(False))
@@ -147,6 +140,33 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_col: s
             .drop("_stratum", *[f"_{r}" for r in RULES]))
 
 
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_col: str = "text", id_col: str = "doc_id",
+          label_col: str = "quality", risk: Risk = Risk()) -> DataFrame:
+    """``docs`` without the text, with its measures, ``base_failed`` and ``kept``.
+
+    Texts are measured once; the narrow measures are written to the shared folder, joined with the
+    labels to choose cutoffs, and then judged. A document with several labels is good only if all
+    are 1; null labels are ignored. Without labels only the base rules reject. Rows with a null id
+    or stratum are judged too (a null stratum is one of its own); repeated rows are judged alike.
+    """
+    measured = stored(text_measures(docs, text_col), "text-measures")
+    return _verdicts(measured, _cutoffs(measured, labels, stratum, id_col, label_col, risk), stratum)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_col: str = "text", id_col: str = "doc_id",
+              label_col: str = "quality", risk: Risk = Risk()) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, whole and in the same columns.
+
+    Texts are measured a second time instead of being shuffled to meet their verdicts.
+    """
+    narrow = docs.select(id_col, stratum, text_col)
+    measured = stored(text_measures(narrow, text_col), "text-measures")
+    cutoffs = _cutoffs(measured, labels, stratum, id_col, label_col, risk)
+    again = text_measures(docs.withColumn("_original", F.col(text_col)), text_col)
+    kept = _verdicts(again, cutoffs, stratum).where("kept")
+    return kept.withColumnRenamed("_original", text_col).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The measures and the verdict for every document, with cutoffs per language."""
     docs = load(spark, root, "documents", "doc_id", "text", "lang")
