@@ -163,8 +163,11 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_co
     measured = stored(text_measures(narrow, text_col), "text-measures")
     cutoffs = _cutoffs(measured, labels, stratum, id_col, label_col, risk)
     again = text_measures(docs.withColumn("_original", F.col(text_col)), text_col)
-    kept = _verdicts(again, cutoffs, stratum).where("kept")
-    return kept.withColumnRenamed("_original", text_col).select(*docs.columns)
+    judged = _verdicts(again, cutoffs, stratum)
+    # A plain filter on the verdict would be moved below the measures and compute them anew for every
+    # word. It can't pass an unpacked array, which has one element for the rows that stay.
+    kept = judged.withColumn("_stays", F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True))))).where("_stays")
+    return kept.select(*[F.col("_original").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
