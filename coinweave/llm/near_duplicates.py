@@ -7,8 +7,9 @@ is 0.8 or more, and a group is a connected component of such links.
    behind one representative from then on, however many they are.
 2. Signatures are cut into bands. In each bucket of texts that agree on a band, all are compared
    with one leader, the text that meets most others, instead of with each other.
-3. Pairs of a bucket that this leaves open are compared too, unless the distances to the leader rule
-   a link out (distances obey the triangle inequality) or the sketches show them far apart.
+3. Pairs of a bucket that this leaves in different components are compared too, unless the distances
+   to the leader rule a link out (distances obey the triangle inequality) or the sketches show them
+   far apart.
 4. Each comparison counts the shared shingles of both whole texts.
 """
 
@@ -31,6 +32,7 @@ SIMILARITY = 0.8
 # are not compared.
 SKETCH_MARGIN = 0.12
 WORDS_AT_ONCE = 400_000
+BLOCK = 2000
 
 
 def _bag_key(found: np.ndarray, counts: np.ndarray) -> bytes:
@@ -84,6 +86,13 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node long, shingles binary")
 
 
+def _similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets."""
+    merged = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((merged[1:] == merged[:-1]).sum())
+    return shared / max(1, len(merged) - shared)
+
+
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, similarity) of pairs of nodes, from their whole multisets."""
     both = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -91,26 +100,24 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            values = []
-            for x, y in zip(part.column(2), part.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
-                merged = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((merged[1:] == merged[:-1]).sum())
-                values.append(shared / max(1, len(merged) - shared))
+            values = [_similarity(np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4"))
+                      for x, y in zip(part.column(2), part.column(3))]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(values, type=pa.float64())], names=["a", "b", "similarity"])
 
     return both.mapInArrow(run, "a long, b long, similarity double")
 
 
+def _most_differing(least: float) -> int:
+    """The most registers in whose two bits near copies differ; others agree in a quarter of the cases."""
+    return int((1 - least + SKETCH_MARGIN) * 0.75 * REGISTERS)
+
+
 def _near(x: str, y: str, least: float) -> Column:
     """Whether sizes and sketches of two sides allow a similarity near ``least``."""
-    differ = sum((F.bit_count(F.get(f"{x}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(i)))
-                              .bitwiseOR(F.get(f"{x}.sketch", F.lit(i + 4)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(i + 4)))))
-                  for i in range(4)), F.lit(0))
-    # Unrelated registers agree on two bits in a quarter of the cases.
-    bound = int((1 - least + SKETCH_MARGIN) * 0.75 * REGISTERS)
+    planes = [F.get(f"{x}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(i))) for i in range(8)]
+    differ = sum((F.bit_count(planes[i].bitwiseOR(planes[i + 4])) for i in range(4)), F.lit(0))
     a, b = F.col(f"{x}.n"), F.col(f"{y}.n")
-    return (F.least(a, b) >= least * F.greatest(a, b)) & (differ <= bound)
+    return (F.least(a, b) >= least * F.greatest(a, b)) & (differ <= _most_differing(least))
 
 
 def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, least: float = SIMILARITY) -> DataFrame:
@@ -125,7 +132,7 @@ def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_co
     crowd = met.groupBy("node").agg(F.sum("size").alias("crowd"))
     leaders = (met.select("key", "node", "n", "sketch").join(crowd, "node")
                .groupBy("key").agg(F.max_by(F.struct("node", "n", "sketch"), F.struct("crowd", "node")).alias("leader")))
-    led = met.join(leaders, "key").select("key", F.struct("node", "n", "sketch").alias("m"), "leader")
+    led = met.join(leaders, "key").select("key", "size", F.struct("node", "n", "sketch").alias("m"), "leader")
     wanted = nodes.join(crowd, "node", "left_semi").select("node", "first")
     held = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("first"), F.col(text_col).alias("text"))
     # Rows that repeat both id and text come several times; one is as good as another.
@@ -134,19 +141,62 @@ def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_co
              .select(F.col("leader.node").alias("a"), F.col("m.node").alias("b")).distinct())
     star = stored(_similarities(pairs, sets), "leader-links")
 
-    # Members that are not linked to the leader of their bucket meet its other members.
+    # Members of a bucket that are not linked to its leader meet its other members.
+    linked = star.where(F.col("similarity") >= least)
+    components = connected_components(linked.select("a", "b"))
     known = star.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "similarity")
-    members = (led.where(F.col("m.node") != F.col("leader.node"))
-               .join(known, (F.col("leader.node") == F.col("_a")) & (F.col("m.node") == F.col("_b")), "left")
-               .select("key", F.struct("m.*", F.col("similarity").alias("near")).alias("m")))
-    members = stored(members, "bucket-members")
-    open_ones = members.where(F.coalesce(F.col("m.near"), F.lit(0.0)) < least).select("key", F.col("m").alias("o"))
-    apart = F.coalesce(F.abs(F.col("m.near") - F.col("o.near")), F.lit(0.0))
-    linked = F.coalesce(F.col("m.near"), F.lit(0.0)) >= least
-    rest = (open_ones.join(members, "key")
-            .where((linked | (F.col("o.node") < F.col("m.node"))) & (apart <= 1 - least) & _near("o", "m", least))
-            .select(F.col("m.node").alias("a"), F.col("o.node").alias("b")).distinct())
-    return star.unionByName(_similarities(rest, sets)).where(F.col("similarity") >= least)
+    members = stored(led.where(F.col("m.node") != F.col("leader.node"))
+                     .join(known, (F.col("leader.node") == F.col("_a")) & (F.col("m.node") == F.col("_b")), "left")
+                     .join(components, F.col("m.node") == components["node"], "left")
+                     .select("key", "size", "m.*", F.coalesce("component", "m.node").alias("component"),
+                             F.coalesce("similarity", F.lit(0.0)).alias("near")), "bucket-members")
+    return linked.unionByName(_links_in_buckets(members, sets.join(nodes.select("node", "bands"), "node"), least))
+
+
+def _links_in_buckets(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(a, b, similarity) links between components, from comparing each bucket's open members with all.
+
+    A bucket is dealt into squares of about BLOCK open members by BLOCK members, so no task holds
+    more than that of it, and only links that connect something leave the task.
+    """
+    is_open = F.col("near") < least
+    mixed = members.where(is_open).select("key").distinct()
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, every = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    sides = members.join(mixed, "key")
+    dealt = (sides.where(is_open).select("*", F.lit(True).alias("open"), own.alias("i"), every.alias("j"))
+             .unionByName(sides.select("*", F.lit(False).alias("open"), every.alias("i"), own.alias("j"))))
+    bound = _most_differing(least)
+
+    def run(group: pa.Table) -> pa.Table:
+        node, n, near, component, is_open = (group.column(c).to_numpy() for c in ("node", "n", "near", "component", "open"))
+        sketch, bands = (np.array(group.column(c).to_pylist(), dtype=np.int64) for c in ("sketch", "bands"))
+        held = [np.frombuffer(x.as_buffer(), "<u4") for x in group.column("shingles")]
+        key = group.column("key")[0].as_py()
+        root = {c: c for c in component.tolist()}
+
+        def find(c: int) -> int:
+            while root[c] != c:
+                root[c] = c = root[root[c]]
+            return c
+
+        rest, links = np.flatnonzero(~is_open), []
+        for o in np.flatnonzero(is_open):
+            fits = rest[(component[rest] != component[o]) & (np.abs(near[rest] - near[o]) <= np.where(near[rest] * near[o] > 0, 1 - least, 1))
+                        & (np.minimum(n[rest], n[o]) >= least * np.maximum(n[rest], n[o])) & ((near[rest] >= least) | (node[o] < node[rest]))]
+            planes = (sketch[fits] ^ sketch[o]).view(np.uint64)
+            fits = fits[np.bitwise_count(planes[:, :4] | planes[:, 4:]).sum(axis=1) <= bound]
+            # Two texts may meet in several buckets and are compared in the first.
+            fits = fits[bands[fits, (bands[fits] == bands[o]).argmax(axis=1)] == key]
+            for m in fits.tolist():
+                a, b = find(int(component[o])), find(int(component[m]))
+                if a != b and (value := _similarity(held[o], held[m])) >= least:
+                    links.append((int(node[o]), int(node[m]), value))
+                    root[a] = b
+        columns = list(zip(*links)) or [(), (), ()]
+        return pa.table([pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["a", "b", "similarity"])
+
+    return dealt.join(texts, "node").groupBy("key", "i", "j").applyInArrow(run, "a long, b long, similarity double")
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, least: float) -> tuple[DataFrame, DataFrame]:
