@@ -1,10 +1,9 @@
 """Multi-hop traversal over the address/transaction graph as iterative DataFrame joins.
 
 Each hop joins the current frontier with an edge table on a vertex id, deduplicates, removes
-already-visited vertices and cuts lineage with a reliable checkpoint in the shared folder. The
-frontier is counted every hop (an exact size), so it is broadcast only when that count is below
-``broadcast_rows``; otherwise the join shuffles and adaptive execution splits hot keys. Work is
-bounded by an explicit budget that raises instead of silently truncating results.
+already-visited vertices and cuts lineage with a reliable checkpoint in the shared folder. Which
+side is broadcast is left to adaptive execution, which knows their sizes in bytes. A caller may set
+a budget, which raises instead of silently truncating results.
 
 An address hop is two graph steps: address -> tx (spend edge) and tx -> address (payment edge).
 """
@@ -22,13 +21,8 @@ class TraversalBudgetExceeded(RuntimeError):
     """The frontier or path set outgrew the stated budget; results would be truncated."""
 
 
-def _join_frontier(frontier: DataFrame, n: int, edges: DataFrame, on, broadcast_rows: int) -> DataFrame:
-    side = F.broadcast(frontier) if n <= broadcast_rows else frontier
-    return side.join(edges, on)
-
-
-def _check_budget(n: int, budget: int, what: str, step: int) -> None:
-    if n > budget:
+def _check_budget(n: int, budget: int | None, what: str, step: int) -> None:
+    if budget is not None and n > budget:
         raise TraversalBudgetExceeded(f"{what} holds {n} rows after step {step}, over the budget of {budget}; "
                                       "narrow the seeds or the hop limit, or raise the budget")
 
@@ -47,7 +41,7 @@ def address_pairs(in_edges: DataFrame, out_edges: DataFrame) -> tuple[DataFrame,
 
 
 def address_k_hop(in_edges: DataFrame, out_edges: DataFrame, seeds: DataFrame, max_hops: int = 3,
-                  budget: int = 50_000_000, broadcast_rows: int = 1_000_000) -> DataFrame:
+                  budget: int | None = None) -> DataFrame:
     """(seed, address, hops): every address reachable from a seed in 1..max_hops address hops,
     at its minimum distance; the seed itself is never listed. ``seeds`` has a ``seed`` column."""
     spend, pay = address_pairs(in_edges, out_edges)
@@ -57,7 +51,7 @@ def address_k_hop(in_edges: DataFrame, out_edges: DataFrame, seeds: DataFrame, m
     for h in range(1, max_hops + 1):
         if n == 0:
             break
-        txs = _join_frontier(frontier, n, spend, "address", broadcast_rows).select("seed", "t").distinct()
+        txs = frontier.join(spend, "address").select("seed", "t").distinct()
         nxt = (txs.join(pay, "t").select("seed", "address").distinct()
                .join(visited.select("seed", "address"), ["seed", "address"], "left_anti"))
         frontier = checkpointed(nxt)
@@ -68,10 +62,9 @@ def address_k_hop(in_edges: DataFrame, out_edges: DataFrame, seeds: DataFrame, m
     return visited.where(F.col("hops") > 0).select("seed", "address", F.col("hops").cast("int").alias("hops"))
 
 
-def address_distance(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_hops: int = 3,
-                     budget: int = 50_000_000) -> DataFrame:
+def address_distance(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_hops: int = 3) -> DataFrame:
     """(src, dst, hops): minimum address hops, 0 when equal, null when not reached."""
-    reach = address_k_hop(in_edges, out_edges, pairs.select(F.col("src").alias("seed")).distinct(), max_hops, budget)
+    reach = address_k_hop(in_edges, out_edges, pairs.select(F.col("src").alias("seed")).distinct(), max_hops)
     r = reach.select(F.col("seed").alias("src"), F.col("address").alias("dst"), F.col("hops").alias("_h"))
     return (pairs.join(r, ["src", "dst"], "left")
             .select("src", "dst", F.when(F.col("src") == F.col("dst"), F.lit(0)).otherwise(F.col("_h")).cast("int").alias("hops")))
@@ -88,8 +81,7 @@ def step_edges(in_edges: DataFrame, out_edges: DataFrame) -> DataFrame:
     return e.select("u", "v", "rank", F.concat_ws("|", "_t", "u", "v", F.col("rank").cast("string")).alias("eid"))
 
 
-def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: int,
-                 broadcast_rows: int = 1_000_000) -> DataFrame:
+def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: int | None = None) -> DataFrame:
     """(target, x, d): shortest directed distance from vertex x to each target, d <= max_steps.
 
     Breadth-first search over reversed edges, one checkpointed frontier per step.
@@ -101,7 +93,7 @@ def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: i
     for k in range(1, max_steps + 1):
         if n == 0:
             break
-        nxt = (_join_frontier(frontier, n, back, "x0", broadcast_rows).select("target", "x").distinct()
+        nxt = (frontier.join(back, "x0").select("target", "x").distinct()
                .join(seen.select("target", "x"), ["target", "x"], "left_anti"))
         nxt = checkpointed(nxt)
         n = nxt.count()
@@ -112,7 +104,7 @@ def distances_to(targets: DataFrame, edges: DataFrame, max_steps: int, budget: i
 
 
 def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_steps: int = 6,
-                   budget: int = 10_000_000, broadcast_rows: int = 1_000_000) -> DataFrame:
+                   budget: int | None = None) -> DataFrame:
     """Every minimum-length directed path for each (src, dst) pair within ``max_steps`` edges
     (the zero-step path when src = dst).
 
@@ -121,7 +113,7 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
     dead-end prefix is ever materialised. Parallel edges give separate paths (by rank).
     """
     edges = checkpointed(step_edges(in_edges, out_edges))
-    dist = distances_to(pairs.select(F.col("dst").alias("target")), edges, max_steps, budget, broadcast_rows)
+    dist = distances_to(pairs.select(F.col("dst").alias("target")), edges, max_steps, budget)
     lengths = pairs.join(dist.select(F.col("target").alias("dst"), F.col("x").alias("src"), F.col("d").alias("L")),
                          ["src", "dst"])
     # A pair of one address with itself is joined by the empty path (zero steps).
@@ -136,7 +128,7 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
     for k in range(max_steps):
         if n == 0:
             break
-        step = (_join_frontier(paths, n, edges, F.col("cur") == F.col("u"), broadcast_rows)
+        step = (paths.join(edges, F.col("cur") == F.col("u"))
                 .join(dv, ["dst", "v"])
                 .where(F.col("k") + 1 + F.col("dv") == F.col("L"))
                 .select("src", "dst", "L", F.col("v").alias("cur"), F.concat("path", F.array("v")).alias("path"),
@@ -154,14 +146,14 @@ def shortest_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame,
 
 
 def find_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_steps: int = 4,
-               budget: int = 10_000_000, broadcast_rows: int = 1_000_000) -> DataFrame:
+               budget: int | None = 10_000_000) -> DataFrame:
     """Every walk from src to dst with 1..max_steps edges that never reuses an edge identity.
 
     Walks may pass through dst or revisit vertices. A walk is extended only when the target is
     still reachable within the remaining steps (distance-to-target pruning).
     """
     edges = checkpointed(step_edges(in_edges, out_edges))
-    dist = distances_to(pairs.select(F.col("dst").alias("target")), edges, max_steps, budget, broadcast_rows)
+    dist = distances_to(pairs.select(F.col("dst").alias("target")), edges, max_steps, budget)
     dv = dist.select(F.col("target").alias("dst"), F.col("x").alias("v"), F.col("d").alias("dv"))
     walks = checkpointed(pairs.select("src", "dst").distinct().select(
         "src", "dst", F.col("src").alias("cur"), F.array("src").alias("path"),
@@ -171,7 +163,7 @@ def find_paths(in_edges: DataFrame, out_edges: DataFrame, pairs: DataFrame, max_
     for k in range(max_steps):
         if n == 0:
             break
-        step = (_join_frontier(walks, n, edges, F.col("cur") == F.col("u"), broadcast_rows)
+        step = (walks.join(edges, F.col("cur") == F.col("u"))
                 .where(~F.array_contains("eids", F.col("eid")))
                 .join(dv, ["dst", "v"])
                 .where(F.col("k") + 1 + F.col("dv") <= F.lit(max_steps))
@@ -211,20 +203,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return links.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component = smallest node id, by alternating large-star and small-star
     rounds (Kiveris et al., 2014) until the edge set stops changing. ``edges``: columns a, b."""
     e = checkpointed(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = checkpointed(_small_star(_large_star(e)))
         # Both edge sets are distinct, so one full outer join tells whether they differ.
         changed = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["a", "b"], "full")
                    .where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count())
         e = nxt
-        if changed == 0:
-            break
-    else:
-        raise TraversalBudgetExceeded(f"components did not converge in {max_rounds} rounds")
     # Converged: every non-root node points at its component's smallest node.
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     lab = _both_ways(e).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))

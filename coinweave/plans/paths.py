@@ -49,9 +49,9 @@ def address_distance(spark: SparkSession, root: str, max_hops: int = 3) -> DataF
     return TR.address_distance(ie, oe, seed_target_pairs(spark, root), max_hops)
 
 
-def shortest_paths(spark: SparkSession, root: str, max_steps: int = 6, budget: int = 10_000_000) -> DataFrame:
+def shortest_paths(spark: SparkSession, root: str, max_steps: int = 6) -> DataFrame:
     ie, oe = _edges(spark, root)
-    return TR.shortest_paths(ie, oe, seed_target_pairs(spark, root), max_steps, budget)
+    return TR.shortest_paths(ie, oe, seed_target_pairs(spark, root), max_steps)
 
 
 def find_paths(spark: SparkSession, root: str, max_steps: int = 4, budget: int = 10_000_000) -> DataFrame:
@@ -73,7 +73,7 @@ def transaction_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_reachable_by_received(spark: SparkSession, root: str, max_hops: int = 3, k: int = 20) -> DataFrame:
-    reach = address_k_hop(spark, root, max_hops)
+    reach = TR.address_k_hop(*_edges(spark, root), seed_addresses(spark, root), max_hops)
     # Only the reached addresses' ledger rows are deduplicated (address is part of the key).
     reached = reach.select(F.expr("substring(address, 6)").alias("address")).distinct()
     rows = valid_ledger(final_table(t.read_table(spark, root, t.LEDGER).join(reached, "address", "left_semi"), t.LEDGER))
@@ -83,9 +83,14 @@ def rank_reachable_by_received(spark: SparkSession, root: str, max_hops: int = 3
     return ranked.select("seed", "address", "hops", "total_received", "rank")
 
 
-def trace_funds(spark: SparkSession, root: str, max_steps: int = 6) -> DataFrame:
-    """Transactions along every shortest path with their block and exact ledger values."""
-    paths = shortest_paths(spark, root, max_steps)
+def trace_funds(spark: SparkSession, root: str, max_steps: int = 6, pairs: DataFrame | None = None) -> DataFrame:
+    """Transactions along every shortest path with their block and exact ledger values.
+
+    ``pairs`` (src, dst) names the addresses' vertices; by default seeds and targets are picked. The
+    empty path from an address to itself has no transactions.
+    """
+    pairs = seed_target_pairs(spark, root) if pairs is None else pairs
+    paths = TR.shortest_paths(*_edges(spark, root), pairs, max_steps).where(F.size("ranks") > 0)
     # Vertex ids and edge ranks interleaved: addr:a>0>tx:t>1>addr:b
     pid = F.array_join(F.transform("path", lambda x, i: F.when(
         i < F.size("ranks"), F.concat(x, F.lit(">"), F.element_at("ranks", i + 1).cast("string"))).otherwise(x)), ">")

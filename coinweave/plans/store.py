@@ -124,7 +124,7 @@ def read_graph_csv(spark: SparkSession, csv_dir: str, name: str, from_month: int
                    to_month: int | None = None) -> DataFrame:
     """One exported file type, typed by position from the declared schema (no inference),
     with its ``month``."""
-    df = (spark.read.schema(GRAPH_FILES[name].add("month", T.IntegerType()).add("file", T.StringType()))
+    df = (spark.read.schema(T.StructType([*GRAPH_FILES[name], T.StructField("month", T.IntegerType()), T.StructField("file", T.StringType())]))
           .option("header", True).option("basePath", csv_dir).csv(f"{csv_dir}/month=*/file={name}"))
     if from_month is not None:
         df = df.where(F.col("month").between(from_month, to_month))
@@ -181,7 +181,7 @@ def import_graph_csv(spark: SparkSession, root: str, csv_dir: str | None = None,
     for name in GRAPH_FILES:
         df = read_graph_csv(spark, csv_dir, name, from_month, to_month)
         renamed = df.toDF(*[c.lstrip(":").lower() if c.startswith(":") else c for c in df.columns])
-        renamed.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/{name}")
+        renamed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{out_dir}/{name}")
     out = None
     for name in GRAPH_FILES:
         c = (spark.read.parquet(f"{out_dir}/{name}").groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
@@ -262,7 +262,7 @@ def rebuild_downstream(spark: SparkSession, root: str, out_dir: str | None = Non
                "outputs": (outs, "output_month"), "addresses": (U.address_ledger(ins, outs), "address_month")}
     out = None
     for name, (df, month) in rebuilt.items():
-        df.write.mode("overwrite").partitionBy(month).parquet(f"{out_dir}/{name}")
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(month).parquet(f"{out_dir}/{name}")
         c = (spark.read.parquet(f"{out_dir}/{name}").groupBy(F.col(month).cast("int").alias("month"))
              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "month", "rows"))
         out = c if out is None else out.unionByName(c)

@@ -7,7 +7,6 @@ so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     base = shared_dir(spark)
-    path = f"{base}/coinweave/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base}/coinweave/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(df, spark: SparkSession | None = None):

@@ -101,3 +101,12 @@ def test_feed_ledger_law(parsed):
     # sum of deltas = addressed outputs minus addressed prevouts
     assert per_tx == {"cb": Decimal("50.00000000"), "sp": Decimal("49.99000001") - Decimal("50")}
     assert led.where("direction = 'input'").count() == 1
+
+
+def test_text_after_the_object_is_unparsable(spark):
+    # Made-up lines: a whole object, then the same followed by other text, a second object, or brackets.
+    body = '{"hash": "h"}'
+    rows = [(i, body + rest) for i, rest in enumerate(["", "  ", " trailing", body, "," + body, "}", "]", "} x"])] + [(8, "5"), (9, None), (10, "")]
+    feed = spark.createDataFrame(rows, "fetch_id long, body string").selectExpr("fetch_id", "timestamp'2024-01-01' fetched_at", "body")
+    got = {r.fetch_id: r.reason for r in FD.parse_feed(feed).collect()}
+    assert got == {0: "missing_field", 1: "missing_field"} | dict.fromkeys(range(2, 11), "unparsable")

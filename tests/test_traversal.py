@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 import pytest
 
 from coinweave.operators import traversal as TR
+from coinweave.plans import paths
 
 # Made up for the test: addresses a..h, transactions t1..t6, with a parallel payment edge,
 # change back to the payer and a cycle.
@@ -123,3 +124,9 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = {r.node: r.component for r in TR.connected_components(df).collect()}
     assert got == {n: find(n) for n in {x for p in pairs for x in p}}
+
+
+def test_trace_funds_from_an_address_to_itself(spark, sf001):
+    address = spark.read.parquet(f"{sf001}/graph_input_edges.parquet").first().src
+    pairs = spark.createDataFrame([(address, address)], "src string, dst string")
+    assert paths.trace_funds(spark, sf001, pairs=pairs).count() == 0
