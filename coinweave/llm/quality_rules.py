@@ -157,17 +157,14 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text_co
               label_col: str = "quality", risk: Risk = Risk()) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, whole and in the same columns.
 
-    Texts are measured a second time instead of being shuffled to meet their verdicts.
+    Measuring costs more than writing a text, so texts are measured once and written beside their
+    measures; the verdicts then only filter what was written.
     """
-    narrow = docs.select(id_col, stratum, text_col)
-    measured = stored(text_measures(narrow, text_col), "text-measures")
-    cutoffs = _cutoffs(measured, labels, stratum, id_col, label_col, risk)
-    again = text_measures(docs.withColumn("_original", F.col(text_col)), text_col)
-    judged = _verdicts(again, cutoffs, stratum)
-    # A plain filter on the verdict would be moved below the measures and compute them anew for every
-    # word. It can't pass an unpacked array, which has one element for the rows that stay.
-    kept = judged.withColumn("_stays", F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True))))).where("_stays")
-    return kept.select(*[F.col("_original").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(id_col).alias("_doc"),
+                        F.col(stratum).alias("_group"), F.col(text_col).alias("_measured"))
+    measured = stored(text_measures(whole, "_measured"), "measured-texts")
+    cutoffs = _cutoffs(measured, labels.select(F.col(id_col).alias("_doc"), label_col), "_group", "_doc", label_col, risk)
+    return _verdicts(measured, cutoffs, "_group").where("kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
