@@ -11,13 +11,14 @@ from coinweave.functions.exprs import MONEY
 from coinweave.operators import graph_build as G
 from coinweave.operators import ledger as L
 from coinweave.operators import unfold as U
-from coinweave.operators.versions import final_table
+from coinweave.operators.versions import final_rows, final_table
 from coinweave.plans.common import final, scalar, valid
 from coinweave.plans.feed import load_feed_blocks
 from coinweave.plans.ingest import ingest_feed
 from coinweave.session import checkpointed, work_dir
 from coinweave.sources import tables as t
 from coinweave.sources.batches import BatchStore
+from coinweave.sources.months import MonthStore
 
 REPORT_SCHEMA = "level string, address_month int, block_height bigint, block_hash string, rows bigint, unique_addresses bigint"
 
@@ -194,29 +195,34 @@ def import_graph_csv(spark: SparkSession, root: str, csv_dir: str | None = None,
 # ------------------------------------------------------------------ bulk graph build
 
 
+def _months_between(first: int, last: int) -> list[int]:
+    return [m for m in range(first, last + 1) if 1 <= m % 100 <= 12]
+
+
 def bulk_build_graph(spark: SparkSession, root: str, graph_dir: str | None = None, from_month: int | None = None,
                      to_month: int | None = None, reset: bool = False) -> DataFrame:
-    """Rebuild the lean graph for a month range: each month's vertices and edges are replaced
-    (dynamic partition overwrite), other months stay. Files are clustered by vertex id or edge
-    source within each month for traversal joins. Returns (month, kind, rows) written."""
-    graph_dir = graph_dir or work_dir(spark, "graph")
-    v = valid(spark, root)
-    frames = {"tx_vertex": (G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])), "vid"),
-              "input_edge": (G.input_edges(v), "src"), "output_edge": (G.output_edges(v), "src")}
+    """Rebuild the lean graph for a month range in the ``MonthStore`` at ``graph_dir``.
+
+    Each month's vertices and edges are replaced, also by nothing if the month has none any more;
+    other months stay, or become empty with ``reset``. Rows are laid out by vertex id or edge source
+    for traversal joins. Returns (month, kind, rows) written."""
+    store = MonthStore(spark, graph_dir or work_dir(spark, "graph"))
     if from_month is None or to_month is None:
-        bounds = (frames["tx_vertex"][0].select("month").unionByName(frames["input_edge"][0].select("month"))
-                  .unionByName(frames["output_edge"][0].select("month")).agg(F.min("month"), F.max("month")).first())
-        from_month = from_month if from_month is not None else bounds[0]
-        to_month = to_month if to_month is not None else bounds[1]
-    mode = "overwrite"
-    for kind, (df, key) in frames.items():
-        part = df.where(F.col("month").between(from_month, to_month))
-        w = (part.repartition("month", key).sortWithinPartitions("month", key).write.mode(mode)
-             .option("partitionOverwriteMode", "static" if reset else "dynamic").partitionBy("month"))
-        w.parquet(f"{graph_dir}/{kind}")
+        raw = (t.read_table(spark, root, t.TXS).select(F.col("transaction_month").alias("month"))
+               .unionByName(t.read_table(spark, root, t.LEDGER).select(F.col("address_month").alias("month"))))
+        lowest, highest = raw.agg(F.min("month"), F.max("month")).first()
+        from_month = from_month if from_month is not None else lowest
+        to_month = to_month if to_month is not None else highest
+    months = [] if from_month is None or to_month is None else _months_between(int(from_month), int(to_month))
+    v = checkpointed(valid(spark, root).select("address", "direction", "txid", "source_index", "utxo_txid", "utxo_vout", "value",
+                                               "address_month", "revision", "block_height"))
+    frames = {"tx_vertex": (G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])), ["vid"]),
+              "input_edge": (G.input_edges(v), ["src", "rank", "dst"]), "output_edge": (G.output_edges(v), ["src", "rank", "dst"])}
+    dropped = [r.month for r in store.versions().collect() if r.month not in months] if reset else []
+    store.replace({kind: (df.where(F.col("month").isin(months)), "month", order) for kind, (df, order) in frames.items()}, months + dropped)
     out = None
-    for kind in frames:
-        c = (spark.read.parquet(f"{graph_dir}/{kind}").where(F.col("month").between(from_month, to_month))
+    for kind, (df, _) in frames.items():
+        c = (store.read(kind, df.schema).where(F.col("month").isin(months))
              .groupBy(F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
              .select("month", F.lit(kind).alias("kind"), "rows"))
         out = c if out is None else out.unionByName(c)
@@ -226,26 +232,33 @@ def bulk_build_graph(spark: SparkSession, root: str, graph_dir: str | None = Non
 # ------------------------------------------------------------------ compaction and rebuild
 
 
+def compacted_ledger(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The stored ledger: months that were compacted into ``out_dir`` come from there, others from ``root``."""
+    store, raw = MonthStore(spark, out_dir), t.read_table(spark, root, t.LEDGER)
+    done = [r.month for r in store.versions().collect()]
+    if not done:
+        return raw
+    return raw.where(~F.coalesce(F.col("address_month").isin(done), F.lit(False))).unionByName(store.read(t.LEDGER, raw.schema))
+
+
 def compact_months(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Replace each month of the ledger with its final rows, month by month.
+    """Replace each month of the ledger with its final rows, all months in one pass.
 
-    Each month is deduplicated within itself and written to a new version folder of that
-    month; a month's pointer moves to the new version only after the write finished, so a
-    reader resolving the pointers sees every month whole, old or new.
+    The months go to the ``MonthStore`` at ``out_dir``, which switches them over together once they are
+    written; ``compacted_ledger`` reads them. Months compacted before are taken from there, so another
+    run changes nothing. Rows without a month are left where they are.
     """
     out_dir = out_dir or work_dir(spark, "compacted-ledger")
-    raw = t.read_table(spark, root, t.LEDGER)
-    before = raw.groupBy("address_month").agg(F.count(F.lit(1)).alias("rows_before"))
-    months = [int(r[0]) for r in raw.select("address_month").distinct().orderBy("address_month").collect()]
-    store = BatchStore(spark, out_dir)
-    for i, m in enumerate(months):
-        month_rows = final_table(raw.where(F.col("address_month") == m), t.LEDGER)
-        store.write(month_rows, "address_ledger", i, sort_by=["address"])
-        store.commit(i)
-    after = (store.read("address_ledger").groupBy("address_month").agg(F.count(F.lit(1)).alias("rows_after")))
-    return before.join(after, "address_month", "left").select(
-        F.col("address_month").cast("int").alias("address_month"), "rows_before",
-        F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
+    rows = compacted_ledger(spark, root, out_dir).where(F.col("address_month").isNotNull())
+    per_month = rows.groupBy(F.col("address_month").cast("int").alias("address_month"))
+    before = checkpointed(per_month.agg(F.count(F.lit(1)).alias("rows_before")))
+    store = MonthStore(spark, out_dir)
+    kept = final_rows(rows, [*t.TABLE_KEYS[t.LEDGER], "address_month"])
+    store.replace({t.LEDGER: (kept, "address_month", ["address", "txid"])}, [r.address_month for r in before.collect()])
+    after = (store.read(t.LEDGER, rows.schema).groupBy(F.col("address_month").cast("int").alias("address_month"))
+             .agg(F.count(F.lit(1)).alias("rows_after")))
+    return before.join(after, "address_month", "left").select("address_month", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
+
 
 
 def rebuild_downstream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -53,14 +53,15 @@ def test_compaction_keeps_final_answers(spark, odd):
     from coinweave.operators import ledger as L
     from coinweave.operators.versions import final_table, valid_ledger
     from coinweave.plans import store
-    from coinweave.sources.batches import BatchStore
 
     out = tempfile.mkdtemp(prefix="compact-")
     counts = {r.address_month: (r.rows_before, r.rows_after) for r in store.compact_months(spark, odd, out).collect()}
     raw = t.read_table(spark, odd, t.LEDGER)
-    compacted = BatchStore(spark, out).read("address_ledger").drop("batch").select(*raw.columns)
+    compacted = store.compacted_ledger(spark, odd, out)
     assert compacted.count() == sum(a for _, a in counts.values())
-    # Compacting again removes nothing, and answers on final rows are unchanged.
+    second = store.compact_months(spark, odd, out).collect()
+    assert {r.address_month: (r.rows_before, r.rows_after) for r in second} == {m: (a, a) for m, (_, a) in counts.items()}
+    # Deduplicating what was compacted removes nothing, and answers on final rows are unchanged.
     again = final_table(compacted, t.LEDGER)
     assert again.count() == compacted.count()
     before = {r.address: r.balance for r in L.address_balance(valid_ledger(final_table(raw, t.LEDGER))).collect()}
