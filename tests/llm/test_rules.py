@@ -67,6 +67,22 @@ def test_licences(spark):
     assert all(0.8 <= r.score <= 1 for r in got)
 
 
+def test_licences_inside_longer_texts(spark):
+    rng = random.Random(5)
+    other = lambda n: " ".join(f"word{rng.randrange(10**6)}" for _ in range(n))
+    gpl = TEXTS["GPL-3.0"].replace("\n", " ").replace("This program is distributed", "\n\nThis program is distributed")
+    docs = [(1, f"{other(90)}\n{other(90)}\n{TEXTS['MIT']}\n{other(200)}", {(2, "MIT")}),
+            (2, f"{other(300)}\n{gpl}\n{other(300)}", {(1, "GPL-3.0")}),
+            (3, f"{other(40)} Released under the MIT License. {other(40)} This work is licensed under GPL v3. {other(9)}", {(0, "MIT"), (0, "GPL-3.0")}),
+            (4, f"{other(40)} This software is released under the moon. {other(40)}", set()),
+            (None, f"{other(500)}\n{TEXTS['ISC']}\n{other(500)}\n{TEXTS['ISC']}", {(1, "ISC"), (2 + TEXTS["ISC"].count("\n") + 1, "ISC")}),
+            (None, other(700), set())]
+    df = spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string")
+    got = scan_licenses(df.union(df), all_templates()).collect()
+    assert sorted((r.doc_id or 0, r.line, r.license) for r in got) == sorted((i or 0, *x) for i, _, found in docs for x in found)
+    assert all(0.9 <= r.score <= 1 for r in got)
+
+
 def test_urls(spark):
     rows = [("http://Example.COM/en/x", "example.com", "/en/x", "example.com/en/", "block"), ("https://a.www.example.com/en/?q", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
             ("x://badexample.com", "badexample.com", "", None, None), ("//no", "", "", None, "allow"), (None, "", "", None, "allow"), ("h://a.net/fr/1#t", "a.net", "/fr/1", "net/fr/", "block"),
