@@ -47,6 +47,68 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Gen
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
 
+# A section that no other licence has, for licences too long to be compared whole.
+SECTIONS = {
+    "Apache-2.0": """Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual,
+worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of,
+publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object
+form.""",
+    "GPL-2.0": """You may copy and distribute the Program (or a work based on it, under Section 2) in object code or
+executable form under the terms of Sections 1 and 2 above provided that you also do one of the following: a) Accompany it
+with the complete corresponding machine-readable source code, which must be distributed under the terms of Sections 1 and 2
+above on a medium customarily used for software interchange; or, b) Accompany it with a written offer, valid for at least
+three years, to give any third party, for a charge no more than your cost of physically performing source distribution, a
+complete machine-readable copy of the corresponding source code, to be distributed under the terms of Sections 1 and 2 above
+on a medium customarily used for software interchange; or, c) Accompany it with the information you received as to the offer
+to distribute corresponding source code. (This alternative is allowed only for noncommercial distribution and only if you
+received the program in object code or executable form with such an offer, in accord with Subsection b above.)""",
+    "GPL-3.0": """Notwithstanding any other provision of this License, you have permission to link or combine any covered
+work with a work licensed under version 3 of the GNU Affero General Public License into a single combined work, and to
+convey the resulting work. The terms of this License will continue to apply to the part which is the covered work, but the
+special requirements of the GNU Affero General Public License, section 13, concerning interaction through a network will
+apply to the combination as such.""",
+    "LGPL-2.1": """This license, the Lesser General Public License, applies to some specially designated software
+packages--typically libraries--of the Free Software Foundation and other authors who decide to use it. You can use it too,
+but we suggest you first think carefully about whether this license or the ordinary General Public License is the better
+strategy to use in any particular case, based on the explanations below.""",
+    "LGPL-3.0": """You may convey a Combined Work under terms of your choice that, taken together, effectively do not
+restrict modification of the portions of the Library contained in the Combined Work and reverse engineering for debugging
+such modifications, if you also do each of the following: a) Give prominent notice with each copy of the Combined Work that
+the Library is used in it and that the Library and its use are covered by this License. b) Accompany the Combined Work with
+a copy of the GNU GPL and this license document.""",
+    "AGPL-3.0": """Notwithstanding any other provision of this License, if you modify the Program, your modified version
+must prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding
+Source from a network server at no charge, through some standard or customary means of facilitating copying of software.""",
+    "MPL-2.0": """Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: (a) under
+intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, reproduce, make
+available, modify, display, perform, distribute, and otherwise exploit its Contributions, either on an unmodified basis,
+with Modifications, or as part of a Larger Work; and (b) under Patent Claims of such Contributor to make, use, sell, offer
+for sale, have made, import, and otherwise transfer either its Contributions or its Contributor Version.""",
+    "CC0-1.0": """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby overtly,
+fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related
+Rights and associated claims and causes of action, whether now known or unknown (including existing as well as future claims
+and causes of action), in the Work (i) in all territories worldwide, (ii) for the maximum duration provided by applicable
+law or treaty (including future time extensions), (iii) in any current or future medium and for any number of copies, and
+(iv) for any purpose whatsoever, including without limitation commercial, advertising or promotional purposes (the
+"Waiver"). Affirmer makes the Waiver for the benefit of each member of the public at large and to the detriment of
+Affirmer's heirs and successors, fully intending that such Waiver shall not be subject to revocation, rescission,
+cancellation, termination, or any other legal or equitable action to disrupt the quiet enjoyment of the Work by the public
+as contemplated by Affirmer's express Statement of Purpose.""",
+}
+_CREATIVE_COMMONS = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions
+of this Creative Commons {} 4.0 International Public License ("Public License"). To the extent this Public License may be
+interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these terms and
+conditions, and the Licensor grants You such rights in consideration of benefits the Licensor receives from making the
+Licensed Material available under these terms and conditions."""
+SECTIONS |= {f"CC-{key}-4.0": _CREATIVE_COMMONS.format(name) for key, name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+
+# The notice of the GNU licences, by name and version.
+GNU_NOTICES = {key: TEXTS["GPL-3.0"].replace("GNU General", f"GNU {name}").replace("version 3", f"version {version}") for key, name, version in (
+    ("GPL-2.0", "General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))}
+
 # How one-line notices name each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -66,5 +128,5 @@ NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed un
 
 
 def all_templates() -> list[tuple[str, str]]:
-    """(licence, text) of every licence text and one-line notice."""
-    return [*TEXTS.items(), *((key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES)]
+    """(licence, text) of every licence text, distinctive section and one-line notice."""
+    return [*TEXTS.items(), *SECTIONS.items(), *GNU_NOTICES.items(), *((key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES)]

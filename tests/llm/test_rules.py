@@ -3,13 +3,14 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from coinweave.llm.license_scan import scan_licenses
-from coinweave.llm.license_templates import TEXTS, all_templates
+from coinweave.llm.license_templates import SECTIONS, TEXTS, all_templates
 from coinweave.llm.quality_rules import RULES, allowed_rejections, judge, keep_good, text_measures
 from coinweave.llm.url_filter import judge_urls
 
@@ -83,6 +84,16 @@ def test_licences_inside_longer_texts(spark):
     assert all(0.9 <= r.score <= 1 for r in got)
 
 
+def test_full_texts_of_long_licences(spark):
+    # Made up but for one section of each licence, wrapped as in the published text.
+    rng = random.Random(6)
+    other = lambda: "\n".join(f"{rng.randrange(99)}. word{rng.randrange(10**6)} of the license" for _ in range(400))
+    docs = [(key, f"{other()}\n\n{textwrap.fill(text, 70)}\n\n{other()}") for key, text in SECTIONS.items()]
+    got = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"), all_templates()).collect()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0"} <= set(SECTIONS)
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((key, key) for key in SECTIONS)
+
+
 def test_urls(spark):
     rows = [("http://Example.COM/en/x", "example.com", "/en/x", "example.com/en/", "block"), ("https://a.www.example.com/en/?q", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
             ("x://badexample.com", "badexample.com", "", None, None), ("//no", "", "", None, "allow"), (None, "", "", None, "allow"), ("h://a.net/fr/1#t", "a.net", "/fr/1", "net/fr/", "block"),
