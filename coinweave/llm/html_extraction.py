@@ -22,7 +22,10 @@ from coinweave.llm.batches import append_columns, load
 
 # One comment, declaration or tag. Quoted attribute values may hold ">".
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^'">]++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden|aria-label)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NAMING = frozenset("class id role itemprop aria-label".split())
+# What a class name says an element has or lacks, such as with-sidebar, is not what it is.
+_ABOUT_OTHERS = re.compile(r"(?<![A-Za-z0-9])(?:(?:with|has|no)[-_][^\s\"']*|(?:with|has|no)[A-Z][^\s\"']*)")
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 # Elements whose inside is no text of the page.
@@ -38,13 +41,19 @@ BOILERPLATE_NAMES = frozenset(
     "advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices notification alert "
     "popup modal dialog overlay newsletter subscribe subscription signup login search share sharing social related recommended "
     "comment comments disqus respond reply replies pagination pager footer contentinfo copyright disclaimer form toolbar skip".split())
+# Remarks of readers are often marked up as articles, and stay remarks.
+REMARK_NAMES = frozenset("comment comments disqus respond reply replies".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
 MAIN_NAMES = frozenset("article articlebody main content post entry story".split())
 
 # Weights of the classifier, in natural-log odds of being content.
 IN_MAIN, IN_BOILERPLATE, NEUTRAL = 4.0, -6.0, -0.8
 PER_LOG_LENGTH, LINK_SHARE, HEADING = 0.45, -5.0, 0.8
+IN_WRAPPED_MAIN = -0.9  # an article inside what looks like surroundings: left to its length and links
+NEVER = -9.0
 NEXT_TO, SAME_PARENT = 0.3, 0.5
+# A wrapper with more than this share of a page's text outside links is not what surrounds the main text.
+MOST_TEXT = 0.5
 
 
 @dataclass
@@ -63,27 +72,72 @@ class _Open:
     number: int
 
 
-def _zone(tag: str, attributes: str, outer: float) -> float:
-    """What an element says about its text; boilerplate stays so however deep."""
-    if outer == IN_BOILERPLATE or tag in BOILERPLATE_TAGS or tag == "header" and outer != IN_MAIN:
-        return IN_BOILERPLATE
+# What an element says about its text: nothing, main text by name or by tag, page header, surroundings
+# by name or by tag, or text that is no main text whatever is inside.
+_PLAIN, _NAMED_MAIN, _MAIN, _HEADER, _WRAPPER, _ASIDE, _NEVER = range(7)
+
+
+def _label(tag: str, attributes: str) -> int:
     if tag in ("html", "body"):
-        return outer
+        return _PLAIN
     names: set[str] = set()
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
-        if key.lower() == "hidden":
-            return IN_BOILERPLATE
-        names.update(x.lower() for x in _NAME_PARTS.findall(value))
-        names.add(value.strip("\"'").lower())
-    if names & BOILERPLATE_NAMES or names & HEADER_NAMES and outer != IN_MAIN:
+        key = key.lower()
+        if key == "hidden":
+            return _NEVER
+        if key in _NAMING:
+            value = _ABOUT_OTHERS.sub(" ", value.strip("\"'"))
+            names.update(x.lower() for x in _NAME_PARTS.findall(value))
+            names.add(value.lower())
+    if names & REMARK_NAMES:
+        return _NEVER
+    if tag in BOILERPLATE_TAGS and tag != "form":
+        return _ASIDE
+    if tag == "form" or names & BOILERPLATE_NAMES:
+        return _WRAPPER
+    if tag == "header" or names & HEADER_NAMES:
+        return _HEADER
+    return _MAIN if tag in MAIN_TAGS else _NAMED_MAIN if names & MAIN_NAMES else _PLAIN
+
+
+def _zone(label: int, outer: float) -> float:
+    """The zone of an element inside the zone ``outer``."""
+    if outer == NEVER or label == _NEVER:
+        return NEVER
+    if label in (_WRAPPER, _ASIDE) or label == _HEADER and outer != IN_MAIN:
         return IN_BOILERPLATE
-    return IN_MAIN if tag in MAIN_TAGS or names & MAIN_NAMES else outer
+    if outer == IN_BOILERPLATE:
+        return IN_WRAPPED_MAIN if label == _MAIN else outer
+    return IN_MAIN if label in (_MAIN, _NAMED_MAIN) and outer != IN_WRAPPED_MAIN else outer
+
+
+def _settle(blocks: list[Block], inside: list[int], elements: list[tuple[int, int]]) -> None:
+    """Sets the zones of ``blocks`` anew, without the labels of wrappers that hold most of the text.
+
+    ``elements`` has the outer element and the label of each, ``inside`` the element of each block.
+    """
+    zones = [NEUTRAL]
+    for outer, label in elements[1:]:
+        zones.append(_zone(label, zones[outer]))
+    held = [0.0] * len(elements)
+    for b, element in zip(blocks, inside):
+        if zones[element] != NEVER:
+            held[element] += len(b.text) * (1 - b.link_share)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i][0]] += held[i]
+    for i, (outer, label) in enumerate(elements[1:], 1):
+        wraps = label in (_WRAPPER, _HEADER) and held[i] > MOST_TEXT * held[0]
+        zones[i] = zones[outer] if wraps else _zone(label, zones[outer])
+    for b, element in zip(blocks, inside):
+        b.zone = zones[element]
 
 
 def blocks_of(page: str) -> list[Block]:
     """Blocks of text in page order, white space reduced and character references decoded."""
     blocks: list[Block] = []
     stack = [_Open("", NEUTRAL, 0)]
+    inside: list[int] = []
+    elements = [(0, _PLAIN)]
     parts: list[str] = []
     linked = opened = links = 0
     heading = False
@@ -94,6 +148,7 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             blocks.append(Block(text, stack[-1].zone, stack[-2].number if len(stack) > 1 else 0,
                                 min(1.0, linked / len(text)), heading))
+            inside.append(stack[-1].number)
         parts.clear()
         linked = 0
 
@@ -122,11 +177,12 @@ def blocks_of(page: str) -> list[Block]:
             elif tag in ("td", "th"):
                 parts.append(" ")
             if not m[1] and tag not in VOID and m[3]:
-                zone = _zone(tag, m[3], stack[-1].zone)
-                if zone == IN_BOILERPLATE != stack[-1].zone:  # such as a marked span inside a paragraph
+                label = _label(tag, m[3])
+                if label in (_WRAPPER, _ASIDE, _NEVER) or label == _HEADER and stack[-1].zone != IN_MAIN:  # such as a marked span inside a paragraph
                     flush()
                     opened += 1
-                    stack.append(_Open(tag, zone, opened))
+                    elements.append((stack[-1].number, label))
+                    stack.append(_Open(tag, _zone(label, stack[-1].zone), opened))
             elif m[1] and stack[-1].tag == tag:
                 flush()
                 stack.pop()
@@ -149,8 +205,11 @@ def blocks_of(page: str) -> list[Block]:
             if tag in ("p", "li") and stack[-1].tag == tag or stack[-1].tag == "p":
                 stack.pop()  # these end without an end tag
             opened += 1
-            stack.append(_Open(tag, _zone(tag, m[3], stack[-1].zone), opened))
+            label = _label(tag, m[3])
+            elements.append((stack[-1].number, label))
+            stack.append(_Open(tag, _zone(label, stack[-1].zone), opened))
     flush()
+    _settle(blocks, inside, elements)
     return blocks
 
 

@@ -26,6 +26,21 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden">', '<div aria-hidden="false">', '<div data-id="sidebar">', '<div class="layout with-sidebar">', '<div class="no-comments">',
+    '<form method="post" action="./page.aspx">', '<div class="sidebar-layout">'])
+def test_wrappers_keep_the_article(wrapper):
+    tag = wrapper[1:].split()[0]
+    inner = f"<nav><a href=x>Home</a></nav><article><p>{LONG}</p><p>{LONG}</p></article><aside><p>{LONG}</p></aside>"
+    assert main_text(f"<body>{wrapper}{inner}</{tag}></body>") == f"{LONG}\n{LONG}"
+
+
+def test_article_in_a_small_wrapper_is_left_to_the_cut():
+    page = f"<main><p>{LONG * 5}</p></main><div class='widget'><article><p>{LONG}</p></article><p>{LONG}</p></div>"
+    assert main_text(page) == f"{LONG * 5}\n{LONG}"
+    assert main_text(f"<div hidden><article><p>{LONG}</p></article></div><div class='comments'><article><p>{LONG}</p></article></div>") == ""
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(2)
     for _ in range(60):
