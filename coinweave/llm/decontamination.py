@@ -183,11 +183,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
 
     Items are dealt into blocks of about ``block_words`` words. Each block's automaton is sent to all
     tasks, so its size is bounded whatever the number of items; documents are never shuffled. Null
-    texts have no words; items without words or id match nothing; repeated items count once; an empty
+    texts have no words; items without words match nothing; those without id give spans only; repeated items count once; an empty
     item table hits nothing. Columns of ``docs`` with the names of the results are replaced.
     """
     size = F.length(item_text)
-    known = items.select(F.col(item_id).cast("string").alias("_item"), F.col(item_text).alias("_text"), size.alias("_size")).dropna()
+    known = items.select(F.col(item_id).cast("string").alias("_item"), F.col(item_text).alias("_text"), size.alias("_size")).dropna(subset=["_text"])
     total = known.agg(F.sum("_size")).first()[0] or 0
     blocks = max(1, -(-total // (2 * block_words)))  # a word and what follows it take two characters at least
     out = docs
@@ -207,7 +207,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
                         at, hit = _merged(before[0][i], at), hit | set(before[1][i])
                     counts.append(len(words))
                     spans.append([{"start": a, "end": b} for a, b in at])
-                    found.append(sorted(hit))
+                    found.append(sorted(hit - {None}))
                 return [counts, spans, found]
 
             return function

@@ -56,3 +56,13 @@ def test_rows_of_every_kind(spark):
 
 def test_words():
     assert words_of("It's É9-x_Ω") == ["it".encode(), b"s", "É9".encode(), b"x", "Ω".encode()]
+
+
+def test_items_without_id_are_cut_too(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(f"before {passage} after " + "more " * 20,)], "text string")
+    items = spark.createDataFrame([(None, passage), ("a", "w0 w1"), ("b", None)], "item_id string, text string")
+    for block_words in (200_000, 5):
+        got = find_contamination(docs, items, block_words=block_words).first()
+        assert [tuple(s) for s in got.hit_spans] == [(1, 13)] and got.hit_items == ["a"]
+    assert "w5" not in remove_contamination(docs, items).first().text
