@@ -14,6 +14,9 @@ from coinweave.session import work_dir
 from coinweave.sources.tables import read_table
 
 
+ROWS_AT_ONCE = 1000
+
+
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table of the folder ``root``."""
     return read_table(spark, root, name).select(*columns)
@@ -45,7 +48,8 @@ def append_columns(df: DataFrame, inputs: list[str], new: StructType,
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
-        for part in parts:
+        # Small slices, as their texts are Python objects all at once.
+        for part in (whole.slice(first, ROWS_AT_ONCE) for whole in parts for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             made = function(*[part.column(i).to_pylist() for i in at])
             arrays = [pa.array(values, type=field.type) for values, field in zip(made, arrow_new)]
             yield pa.RecordBatch.from_arrays([part.column(i) for i in range(n_kept)] + arrays,

@@ -31,8 +31,10 @@ SIMILARITY = 0.8
 # Sketches estimate a similarity of 0.8 with a standard error of 0.03; pairs four of these below it
 # are not compared.
 SKETCH_MARGIN = 0.12
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 100_000
+# Members and shingles on one side of a comparison in one task.
 BLOCK = 2000
+BLOCK_SHINGLES = 5_000_000
 
 
 def _bag_key(found: np.ndarray, counts: np.ndarray) -> bytes:
@@ -56,8 +58,8 @@ def text_signatures(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 
         for part in parts:
             first, bags, held = 0, [], 0
-            for text in part.column(2).to_pylist():
-                bags.append(np.unique(shingles(text, hashes), return_counts=True))
+            for text in part.column(2):
+                bags.append(np.unique(shingles(text.as_py(), hashes), return_counts=True))
                 held += len(bags[-1][0])
                 if held > WORDS_AT_ONCE:
                     yield made(part.slice(first, len(bags)), bags)
@@ -76,8 +78,8 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for part in parts:
             sets = []
-            for text in part.column(1).to_pylist():
-                found = np.sort(shingles(text, hashes))
+            for text in part.column(1):
+                found = np.sort(shingles(text.as_py(), hashes))
                 first = np.searchsorted(found, found)
                 repeat = (np.arange(len(found)) - first).astype(np.uint64)
                 sets.append(np.sort(((found + repeat * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype("<u4")).tobytes())
@@ -156,16 +158,26 @@ def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_co
 def _links_in_buckets(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(a, b, similarity) links between components, from comparing each bucket's open members with all.
 
-    A bucket is dealt into squares of about BLOCK open members by BLOCK members, so no task holds
-    more than that of it, and only links that connect something leave the task.
+    A bucket is dealt into rectangles of about BLOCK open members by BLOCK members, fewer if they are
+    long, so no task holds more than that of it. Members are copied once for each block of open ones.
+    Only links that connect something leave the task.
     """
     is_open = F.col("near") < least
-    mixed = members.where(is_open).select("key").distinct()
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own, every = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("n"))) / BLOCK_SHINGLES)).cast("int")
+
+    mixed = members.groupBy("key").agg(blocks(is_open).alias("rows"), blocks(F.lit(True)).alias("columns")).where("rows > 0")
+
+    def own(of: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
     sides = members.join(mixed, "key")
-    dealt = (sides.where(is_open).select("*", F.lit(True).alias("open"), own.alias("i"), every.alias("j"))
-             .unionByName(sides.select("*", F.lit(False).alias("open"), every.alias("i"), own.alias("j"))))
+    dealt = (sides.where(is_open).select("*", F.lit(True).alias("open"), own("rows").alias("i"), every("columns").alias("j"))
+             .unionByName(sides.select("*", F.lit(False).alias("open"), every("rows").alias("i"), own("columns").alias("j"))))
     bound = _most_differing(least)
 
     def run(group: pa.Table) -> pa.Table:

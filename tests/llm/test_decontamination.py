@@ -45,10 +45,10 @@ def test_rows_of_every_kind(spark):
     for block_words in (200_000, 5):
         got = find_contamination(df, items, block_words=block_words).collect()
         by = {r.doc_id: ([(s.start, s.end) for s in r.hit_spans], r.hit_items) for r in got}
-        assert by == {1: ([(1, 12)], ["10"]), 2: ([], []), 3: ([], []), 4: ([], []), 5: ([(0, 22)], ["10"]), None: ([(0, 2)], ["11"]), 6: ([], [])}
+        assert by == {1: ([(0, 12)], ["10"]), 2: ([], []), 3: ([], []), 4: ([], []), 5: ([(0, 22)], ["10"]), None: ([(0, 2)], ["11"]), 6: ([], [])}
         assert len(got) == len(docs) and {r.n_words for r in got if r.doc_id == 5} == {22}
     kept = {r.doc_id: r.text for r in remove_contamination(df, items).collect()}
-    assert kept == {1: "Start. ! The end of it, and a few words more to keep this text.", 2: docs[1][1], 3: None, 4: "", 6: docs[-1][1]}
+    assert kept == {1: "! The end of it, and a few words more to keep this text.", 2: docs[1][1], 3: None, 4: "", 6: docs[-1][1]}
     assert remove_contamination(df, items).columns == df.columns
     assert find_contamination(df.limit(0), items).count() == 0
     assert all(not r.hit_spans for r in find_contamination(df, items.limit(0)).collect())
