@@ -3,8 +3,8 @@
 Feed lines are parsed once with the declared schema; invalid lines go to a quarantine table.
 Valid blocks, one per hash (latest fetch), are staged as a nested Parquet table (a written table
 in the shared folder that cuts lineage), and the five tables are unfolded from the staged
-blocks with narrow operators. Blocks already committed by an earlier batch are skipped, so a
-block hash is written once however often it is fetched.
+blocks with narrow operators. A block that a later batch brings again is taken from the latest fetch;
+readers see each block hash once, however often it was fetched.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ def ingest_batch(feed: DataFrame, store: BatchStore, batch_id: int) -> None:
     parsed = store.read_batch("parsed", batch_id, parsed)
     store.write(FD.quarantine(parsed), "quarantine", batch_id)
     blocks = FD.feed_blocks(parsed)
-    earlier = store.read("blocks", below=batch_id)
+    earlier = store.read("staged_blocks", below=batch_id)
     if earlier is not None:
-        blocks = blocks.join(earlier.select("hash").distinct(), "hash", "left_anti")
+        seen = earlier.groupBy("hash").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_seen"))
+        blocks = (blocks.join(seen, "hash", "left")
+                  .where(F.col("_seen").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_seen"))).drop("_seen"))
     staged_blocks = blocks.withColumn("block_month", utc_month("time"))
     store.write(staged_blocks, "staged_blocks", batch_id, partition_by="block_month")
     staged = store.read_batch("staged_blocks", batch_id, staged_blocks)
@@ -54,11 +56,21 @@ def ingest_batch(feed: DataFrame, store: BatchStore, batch_id: int) -> None:
     store.commit(batch_id)
 
 
+def current_rows(store: BatchStore, name: str) -> DataFrame | None:
+    """Committed rows of one table, each block from the last batch that wrote it (its latest fetch)."""
+    rows, blocks = store.read(name), store.read("staged_blocks")
+    if rows is None or blocks is None:
+        return None
+    key = "hash" if name == "blocks" else "block_hash"
+    last = blocks.groupBy(F.col("hash").alias(key)).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [key, "batch"], "left_semi")
+
+
 def table_month_counts(store: BatchStore) -> DataFrame:
     """(table, month, rows) over the committed batches."""
     out = None
     for name, (month, _) in LAYOUT.items():
-        df = store.read(name)
+        df = current_rows(store, name)
         if df is None:
             continue
         c = df.groupBy(F.col(month).cast("int").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
@@ -82,4 +94,4 @@ def ingest_blocks(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def committed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
-    return BatchStore(spark, out_dir).read(table)
+    return current_rows(BatchStore(spark, out_dir), table)

@@ -218,7 +218,7 @@ def bulk_build_graph(spark: SparkSession, root: str, graph_dir: str | None = Non
                                                "address_month", "revision", "block_height"))
     frames = {"tx_vertex": (G.tx_vertices(final(spark, root, t.TXS, ["txid", "hash", "block_hash", "block_height", "block_time", "transaction_month"])), ["vid"]),
               "input_edge": (G.input_edges(v), ["src", "rank", "dst"]), "output_edge": (G.output_edges(v), ["src", "rank", "dst"])}
-    dropped = [r.month for r in store.versions().collect() if r.month not in months] if reset else []
+    dropped = sorted({m for kind in frames for m in store.months(kind)} - set(months)) if reset else []
     store.replace({kind: (df.where(F.col("month").isin(months)), "month", order) for kind, (df, order) in frames.items()}, months + dropped)
     out = None
     for kind, (df, _) in frames.items():
@@ -235,7 +235,7 @@ def bulk_build_graph(spark: SparkSession, root: str, graph_dir: str | None = Non
 def compacted_ledger(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The stored ledger: months that were compacted into ``out_dir`` come from there, others from ``root``."""
     store, raw = MonthStore(spark, out_dir), t.read_table(spark, root, t.LEDGER)
-    done = [r.month for r in store.versions().collect()]
+    done = store.months(t.LEDGER)
     if not done:
         return raw
     return raw.where(~F.coalesce(F.col("address_month").isin(done), F.lit(False))).unionByName(store.read(t.LEDGER, raw.schema))

@@ -67,14 +67,16 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     object, else 'missing_field' naming the first absent (or JSON null) required field.
     """
     # The parser stops at the end of the first value. Wrapped like this, a body with anything after its
-    # object breaks the outer object or hides its end.
+    # object breaks the outer object or hides its end. Further members that the outer object would absorb
+    # make the body more than one element of an array.
     whole = T.StructType([T.StructField("block", BLOCK), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, S)])
     b = F.from_json(F.concat(F.lit('{"block":'), "body", F.lit(',"end":1}')), whole,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     # The one-element generator keeps the parsed block an attribute: filters on the validity
     # columns derived from it are then not rewritten into repeated JSON parses of the body.
-    p = (feed.select("fetch_id", "fetched_at", F.explode(F.array(b)).alias("w"))
-         .selectExpr("fetch_id", "fetched_at", "w.block AS b", f"w.end IS NULL OR w.{CORRUPT} IS NOT NULL AS _broken"))
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False))
+    p = (feed.select("fetch_id", "fetched_at", single.alias("_single"), F.explode(F.array(b)).alias("w"))
+         .selectExpr("fetch_id", "fetched_at", "w.block AS b", f"w.end IS NULL OR w.{CORRUPT} IS NOT NULL OR NOT _single AS _broken"))
     # The first missing field comes out of a generator as well, so it is evaluated once per
     # line and filters on validity stay small tests over attributes.
     m = p.selectExpr("fetch_id", "fetched_at", f"inline(array(struct(b AS b, _broken AS _broken, {MISSING_FIELD_SQL} AS _missing)))")

@@ -110,3 +110,11 @@ def test_text_after_the_object_is_unparsable(spark):
     feed = spark.createDataFrame(rows, "fetch_id long, body string").selectExpr("fetch_id", "timestamp'2024-01-01' fetched_at", "body")
     got = {r.fetch_id: r.reason for r in FD.parse_feed(feed).collect()}
     assert got == {0: "missing_field", 1: "missing_field"} | dict.fromkeys(range(2, 11), "unparsable")
+
+
+def test_text_that_a_wrapper_would_absorb_is_unparsable(spark):
+    # Made-up damage: more text after the block's object.
+    body = json.dumps(block(7, "aa", []))
+    rows = [(1, body), (2, body + ',"x":1'), (3, body + ","), (4, f" {body} ")]
+    feed = spark.createDataFrame(rows, "fetch_id long, body string").withColumn("fetched_at", F.current_timestamp())
+    assert {r.fetch_id: r.reason for r in FD.parse_feed(feed).collect()} == {1: None, 2: "unparsable", 3: "unparsable", 4: None}
