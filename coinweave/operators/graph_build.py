@@ -46,7 +46,7 @@ def tx_vertices(final_txs: DataFrame) -> DataFrame:
         F.col("transaction_month").alias("month"))
 
 
-def input_edges(valid: DataFrame) -> DataFrame:
+def input_edges(valid: DataFrame, with_height: bool = False) -> DataFrame:
     """Spend edges address -> tx from valid debits with non-empty address, txid and utxo_txid.
 
     Rows mapping to one identity (only possible for direction spellings differing in case)
@@ -57,10 +57,11 @@ def input_edges(valid: DataFrame) -> DataFrame:
                  "txid", F.col("source_index").alias("input_index"), "utxo_txid", "utxo_vout",
                  F.col("value").cast("double").alias("value"), F.col("address_month").alias("month"),
                  F.col("revision").alias("_rev"), F.col("block_height").alias("_bh"))
-    return one_per_identity(e, EDGE_ID, ["_rev", "_bh"]).drop("_rev", "_bh")
+    one = one_per_identity(e, EDGE_ID, ["_rev", "_bh"]).drop("_rev")
+    return one.withColumnRenamed("_bh", "block_height") if with_height else one.drop("_bh")
 
 
-def output_edges(valid: DataFrame) -> DataFrame:
+def output_edges(valid: DataFrame, with_height: bool = False) -> DataFrame:
     """Payment edges tx -> address from valid credits with non-empty address and txid; parallel
     payments to one address stay apart by rank (the output index)."""
     c = valid.where((lower_dir() == "output") & nonempty("address") & nonempty("txid"))
@@ -68,7 +69,8 @@ def output_edges(valid: DataFrame) -> DataFrame:
                  "utxo_txid", "utxo_vout", F.col("value").cast("double").alias("value"),
                  F.col("address_month").alias("month"),
                  F.col("revision").alias("_rev"), F.col("block_height").alias("_bh"))
-    return one_per_identity(e, EDGE_ID, ["_rev", "_bh"]).drop("_rev", "_bh")
+    one = one_per_identity(e, EDGE_ID, ["_rev", "_bh"]).drop("_rev")
+    return one.withColumnRenamed("_bh", "block_height") if with_height else one.drop("_bh")
 
 
 def rich_vertices(valid: DataFrame) -> DataFrame:
