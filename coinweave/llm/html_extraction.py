@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -29,18 +29,24 @@ _ABOUT_OTHERS = re.compile(r"(?<![A-Za-z0-9])(?:(?:with|has|no)[-_][^\s\"']*|(?:
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 # Elements whose inside is no text of the page.
-SKIPPED = frozenset("script style title noscript template textarea select svg math iframe object canvas head".split())
+SKIPPED = frozenset("script style title noscript template textarea select svg iframe object canvas head annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr img td th".split())
+                   "span strike strong sub sup time tt u var wbr img td th math mi mo mn ms mtext mrow mfrac msup msub msubsup msqrt mroot "
+                   "munder mover munderover mtable mtr mtd mstyle mpadded semantics".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button".split())
 MAIN_TAGS = frozenset("article main".split())
-# Parts of class names, ids and roles that name what surrounds the main text.
+# Class names, ids and roles that name what surrounds the main text, alone, with each other or with words
+# for a place or a shape: cookie-notice and site-footer do, related-work and share-price don't.
 BOILERPLATE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar side aside complementary widget widgets ad ads adv advert adverts "
     "advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices notification alert "
     "popup modal dialog overlay newsletter subscribe subscription signup login search share sharing social related recommended "
     "comment comments disqus respond reply replies pagination pager footer contentinfo copyright disclaimer form toolbar skip".split())
+SHAPES = frozenset(
+    "site page global top bottom left right upper lower inner outer box block blocks bar bars container wrapper wrap section area list links link item "
+    "items button buttons icon icons panel panels group col column row header main primary secondary tertiary post posts entry article content form "
+    "text message js the region module card cards policy info".split())
 # Remarks of readers are often marked up as articles, and stay remarks.
 REMARK_NAMES = frozenset("comment comments disqus respond reply replies".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
@@ -48,6 +54,7 @@ MAIN_NAMES = frozenset("article articlebody main content post entry story".split
 
 # Weights of the classifier, in natural-log odds of being content.
 IN_MAIN, IN_BOILERPLATE, NEUTRAL = 4.0, -6.0, -0.8
+NAMED_IN_MAIN = -3.5  # a name alone inside an article: a few thousand characters of running text outweigh it
 PER_LOG_LENGTH, LINK_SHARE, HEADING = 0.45, -5.0, 0.8
 IN_WRAPPED_MAIN = -0.9  # an article inside what looks like surroundings: left to its length and links
 NEVER = -9.0
@@ -81,19 +88,24 @@ def _label(tag: str, attributes: str) -> int:
     if tag in ("html", "body"):
         return _PLAIN
     names: set[str] = set()
+    telling: set[str] = set()
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         key = key.lower()
         if key == "hidden":
             return _NEVER
         if key in _NAMING:
             value = _ABOUT_OTHERS.sub(" ", value.strip("\"'"))
-            names.update(x.lower() for x in _NAME_PARTS.findall(value))
-            names.add(value.lower())
-    if names & REMARK_NAMES:
+            for name in value.split():
+                parts = {x.lower() for x in _NAME_PARTS.findall(name)} | {name.lower()}
+                names |= parts
+                own = parts - {name.lower()} or parts
+                if own <= BOILERPLATE_NAMES | SHAPES:
+                    telling |= own & BOILERPLATE_NAMES
+    if telling & REMARK_NAMES:
         return _NEVER
     if tag in BOILERPLATE_TAGS and tag != "form":
         return _ASIDE
-    if tag == "form" or names & BOILERPLATE_NAMES:
+    if tag == "form" or telling:
         return _WRAPPER
     if tag == "header" or names & HEADER_NAMES:
         return _HEADER
@@ -104,9 +116,11 @@ def _zone(label: int, outer: float) -> float:
     """The zone of an element inside the zone ``outer``."""
     if outer == NEVER or label == _NEVER:
         return NEVER
+    if label == _WRAPPER and outer in (IN_MAIN, NAMED_IN_MAIN):
+        return NAMED_IN_MAIN
     if label in (_WRAPPER, _ASIDE) or label == _HEADER and outer != IN_MAIN:
         return IN_BOILERPLATE
-    if outer == IN_BOILERPLATE:
+    if outer in (IN_BOILERPLATE, NAMED_IN_MAIN):
         return IN_WRAPPED_MAIN if label == _MAIN else outer
     return IN_MAIN if label in (_MAIN, _NAMED_MAIN) and outer != IN_WRAPPED_MAIN else outer
 
@@ -139,6 +153,7 @@ def blocks_of(page: str) -> list[Block]:
     inside: list[int] = []
     elements = [(0, _PLAIN)]
     parts: list[str] = []
+    open_tags: Counter[str] = Counter()
     linked = opened = links = 0
     heading = False
 
@@ -152,6 +167,18 @@ def blocks_of(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def enter(tag: str, label: int) -> None:
+        nonlocal opened
+        opened += 1
+        elements.append((stack[-1].number, label))
+        stack.append(_Open(tag, _zone(label, stack[-1].zone), opened))
+        open_tags[tag] += 1
+
+    def leave() -> str:
+        tag = stack.pop().tag
+        open_tags[tag] -= 1
+        return tag
+
     def say(raw: str) -> None:
         nonlocal linked
         if raw:
@@ -161,7 +188,11 @@ def blocks_of(page: str) -> list[Block]:
                 linked += len(text)
 
     at, size = 0, len(page)
+    last = page.rfind(">")  # after it only a comment can be markup
     while at < size:
+        if at > last:
+            say(page[at:].partition("<!--")[0])
+            break
         m = _MARKUP.search(page, at)
         if m is None:
             say(page[at:])
@@ -180,12 +211,10 @@ def blocks_of(page: str) -> list[Block]:
                 label = _label(tag, m[3])
                 if label in (_WRAPPER, _ASIDE, _NEVER) or label == _HEADER and stack[-1].zone != IN_MAIN:  # such as a marked span inside a paragraph
                     flush()
-                    opened += 1
-                    elements.append((stack[-1].number, label))
-                    stack.append(_Open(tag, _zone(label, stack[-1].zone), opened))
+                    enter(tag, label)
             elif m[1] and stack[-1].tag == tag:
                 flush()
-                stack.pop()
+                leave()
             continue
         if tag == "br":
             parts.append(" ")
@@ -198,16 +227,13 @@ def blocks_of(page: str) -> list[Block]:
         links = 0
         heading = not m[1] and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
         if m[1]:
-            if any(x.tag == tag for x in stack):
-                while stack.pop().tag != tag:
+            if open_tags[tag]:
+                while leave() != tag:
                     pass
         elif tag not in VOID:
             if tag in ("p", "li") and stack[-1].tag == tag or stack[-1].tag == "p":
-                stack.pop()  # these end without an end tag
-            opened += 1
-            label = _label(tag, m[3])
-            elements.append((stack[-1].number, label))
-            stack.append(_Open(tag, _zone(label, stack[-1].zone), opened))
+                leave()  # these end without an end tag
+            enter(tag, _label(tag, m[3]))
     flush()
     _settle(blocks, inside, elements)
     return blocks

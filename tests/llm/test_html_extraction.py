@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import pytest
 
@@ -35,6 +36,33 @@ def test_wrappers_keep_the_article(wrapper):
     assert main_text(f"<body>{wrapper}{inner}</{tag}></body>") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("name", ["related-work", "share-price", "social-history", "notice-period", "searchResults2024 theory-of-ads"])
+def test_sections_named_like_surroundings_stay(name):
+    assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></article>') == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("name", ["ad", "cookie-notice", "site-footer", "relatedPosts", "share-buttons js", "comments-area"])
+def test_surroundings_inside_an_article_go(name):
+    assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></article>') == LONG
+
+
+def test_long_running_text_outweighs_a_name():
+    assert main_text(f'<article><p>{LONG}</p><div class="notice">{LONG * 60}</div></article>') == f"{LONG}\n{LONG * 60}"
+
+
+def test_formulas_are_text():
+    page = "<article><p>The formula <math><mi>x</mi> <mo>=</mo> <mn>2</mn><annotation>x=2</annotation></math> holds</p></article>"
+    assert main_text(page) == "The formula x = 2 holds"
+
+
+@pytest.mark.parametrize("page", [
+    "<article>" + "<a " * 350_000, "<div>" * 100_000 + "</p>" * 200_000 + LONG, "<p title='" * 100_000, "<svg>" * 200_000, "<!--" * 250_000, "<i>" * 300_000])
+def test_hostile_pages_take_linear_time(page):
+    started = time.process_time()
+    main_text(page)
+    assert time.process_time() - started < 20
+
+
 def test_article_in_a_small_wrapper_is_left_to_the_cut():
     page = f"<main><p>{LONG * 5}</p></main><div class='widget'><article><p>{LONG}</p></article><p>{LONG}</p></div>"
     assert main_text(page) == f"{LONG * 5}\n{LONG}"
