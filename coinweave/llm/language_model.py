@@ -42,11 +42,12 @@ _SENT = "place long, " + _ANSWERED
 def _pack(values: np.ndarray) -> bytes:
     """Bytes of equal rank side by side, compressed: small and sorted numbers take little room."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return len(planes).to_bytes(7, "little") + bytes([values.dtype.itemsize]) + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
+def _unpack(data: bytes, kind: str | None = None) -> np.ndarray:
+    """The packed numbers; without a ``kind``, unsigned ones of the width that they were packed in."""
+    size, kind = int.from_bytes(data[:7], "little"), kind or f"<u{data[7]}"
     planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
@@ -127,7 +128,8 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     """Sums (2, n) counts over equal keys; returns the sums and those of each request's keys."""
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     every = np.concatenate([c.reshape(2, -1) for c in counts], axis=1)
-    sums = np.stack([np.bincount(places, weights=x, minlength=len(distinct)) for x in every]).astype(np.uint32)
+    sums = np.stack([np.bincount(places, weights=x, minlength=len(distinct)) for x in every])
+    sums = sums.astype(np.uint32 if sums.max(initial=0) < 2**32 else np.uint64)
     return sums, [sums[:, p] for p in np.split(places, np.cumsum([len(k) for k in keys])[:-1])]
 
 
@@ -152,8 +154,8 @@ def _resolve(group: pa.Table) -> pa.Table:
         return group.cast(schema)
     rows = sorted(group.to_pylist(), key=lambda r: r["part"])
     own, answers = rows[0], rows[1:]
-    of_words = np.concatenate([_unpack(r["a"], "<u4").reshape(2, -1) for r in answers], axis=1)
-    of_pairs = np.concatenate([_unpack(r["b"], "<u4").reshape(2, -1) for r in answers], axis=1)
+    of_words = np.concatenate([_unpack(r["a"]).reshape(2, -1) for r in answers], axis=1)
+    of_pairs = np.concatenate([_unpack(r["b"]).reshape(2, -1) for r in answers], axis=1)
     tokens = _unpack(own["b"], "<u4")
     _, places = np.unique(_pair_keys(tokens, _unpack(own["a"], "<u8")), return_inverse=True)
     return pa.Table.from_batches([_table([(own["block"], -1, own["ids"], _pack(of_words.ravel()), own["b"], own["c"], own["d"],
@@ -222,7 +224,7 @@ def _tune(resolved: DataFrame, total: int, vocabulary: int) -> np.ndarray:
         counts = np.zeros(BUCKETS * (LOWEST + 1) ** 2, dtype=np.int64)
         for part in parts:
             for row in part.to_pylist():
-                words, pairs = (_unpack(row[c], "<u4").reshape(2, -1).astype(np.int64) for c in "ae")
+                words, pairs = (_unpack(row[c]).reshape(2, -1).astype(np.int64) for c in "ae")
                 e = Estimates.of(_unpack(row["b"], "<u4"), words[0] - words[1], pairs[0] - pairs[1], total, vocabulary)
                 at = np.repeat(_unpack(row["d"], "u1") == 2, _unpack(row["c"], "<u4"))
                 counts += np.bincount((e.bucket[at] * (LOWEST + 1) + _bin(e.pair[at])) * (LOWEST + 1) + _bin(e.word[at]), minlength=len(counts))
@@ -264,8 +266,8 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column, id_col: str =
         for part in parts:
             for i in range(part.num_rows):
                 a, b, c, d, e = (part.column(x)[i].as_py() for x in "abcde")
-                words, tokens, lengths = _unpack(a, "<u4").reshape(2, -1)[0], _unpack(b, "<u4"), _unpack(c, "<u4").astype(np.int64)
-                estimates = Estimates.of(tokens, words, _unpack(e, "<u4").reshape(2, -1)[0], total, vocabulary)
+                words, tokens, lengths = _unpack(a).reshape(2, -1)[0], _unpack(b, "<u4"), _unpack(c, "<u4").astype(np.int64)
+                estimates = Estimates.of(tokens, words, _unpack(e).reshape(2, -1)[0], total, vocabulary)
                 starts = np.cumsum(lengths) - lengths
                 seen = words[tokens].astype(float)
                 n = len(lengths)

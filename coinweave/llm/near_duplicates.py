@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweave.llm.bag_minhash import REGISTERS, WordHashes, band_keys, shingles, signatures, sketches
-from coinweave.llm.batches import load, stored
+from coinweave.llm.batches import load, small_batches, stored
 from coinweave.operators.traversal import connected_components
 
 SIMILARITY = 0.8
@@ -138,10 +138,12 @@ def near_duplicate_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_co
     wanted = nodes.join(crowd, "node", "left_semi").select("node", "first")
     held = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("first"), F.col(text_col).alias("text"))
     # Rows that repeat both id and text come several times; one is as good as another.
-    sets = stored(_shingle_sets(held.join(wanted, "first").select("node", "text")).dropDuplicates(["node"]), "shingles")
+    with small_batches(docs.sparkSession):
+        sets = stored(_shingle_sets(held.join(wanted, "first").select("node", "text")).dropDuplicates(["node"]), "shingles")
     pairs = (led.where((F.col("m.node") != F.col("leader.node")) & _near("m", "leader", least))
              .select(F.col("leader.node").alias("a"), F.col("m.node").alias("b")).distinct())
-    star = stored(_similarities(pairs, sets), "leader-links")
+    with small_batches(docs.sparkSession):
+        star = stored(_similarities(pairs, sets), "leader-links")
 
     # Members of a bucket that are not linked to its leader meet its other members.
     linked = star.where(F.col("similarity") >= least)
@@ -213,7 +215,8 @@ def _links_in_buckets(members: DataFrame, texts: DataFrame, least: float) -> Dat
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, least: float) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and of each distinct multiset: bag, first (row), exact_id and its component."""
-    signed = stored(text_signatures(docs, text_col, id_col), "signatures")
+    with small_batches(docs.sparkSession):
+        signed = stored(text_signatures(docs, text_col, id_col), "signatures")
     row = F.struct("id", "text_hash")
     bags = signed.groupBy("bag").agg(F.min(row).alias("first"), F.min("id").alias("exact_id"),
                                      F.min_by(F.struct("n", "bands", "sketch"), row).alias("s"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coinweave.llm import language_model
 from coinweave.llm.language_model import BUCKETS, frequency_bucket, learn_weights, score_texts
 
 
@@ -68,3 +69,12 @@ def test_empty_and_untrained(spark):
     assert score_texts(df.limit(0), F.lit(False), F.lit(False)).count() == 0
     row = score_texts(df, F.lit(True), F.lit(False)).first()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0.0) and row.score == pytest.approx(0, abs=1e-9)
+
+
+def test_sums_beyond_32_bits():
+    keys = np.array([3, 9], dtype=np.uint64)
+    sums, answers = language_model._summed([keys, keys], [np.array([3_000_000_000, 1, 5, 0])] * 2)
+    assert sums.tolist() == [[6_000_000_000, 2], [10, 0]]
+    assert language_model._unpack(language_model._pack(answers[0].ravel())).tolist() == [6_000_000_000, 2, 10, 0]
+    small = language_model._pack(np.array([7], dtype=np.uint32))
+    assert small[7] == 4 and language_model._unpack(small).tolist() == [7]
