@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinweave.operators.checks import Check, check_rows, eq
+from coinweave.operators.graph_build import one_per_identity
 from coinweave.operators.graph_build import tx_vid
 
 TOL = 1e-8
@@ -76,7 +77,11 @@ def check_tx_edges(month_txs: DataFrame, lean_in: DataFrame, lean_out: DataFrame
 
 
 def check_utxo_chains(chains: DataFrame, g_in: DataFrame, g_out: DataFrame, require: bool = False) -> DataFrame:
-    """``chains``: utxo_spend_chains rows plus ``height`` (the spending block)."""
+    """``chains``: utxo_spend_chains rows plus ``height`` (the spending block).
+
+    An input is checked once, also where the ledger holds it under two spellings or owners.
+    """
+    chains = one_per_identity(chains, ["spending_txid", "input_index"], ["height"])
     o = g_out.groupBy("src", "dst", "rank").agg(
         F.count(F.lit(1)).alias("_no"), F.first("utxo_txid").alias("o_utxo_txid"),
         F.first("utxo_vout").alias("o_utxo_vout"), F.first("value").alias("o_value"))

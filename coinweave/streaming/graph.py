@@ -1,14 +1,14 @@
 """Keep the graph store current from newly committed transactions and ledger rows.
 
 The store is log-structured: a base snapshot plus one upsert folder per committed micro-batch;
-a reader takes, per vertex id or edge identity, the row of the latest batch. Each batch
+a reader takes each transaction's rows from the latest batch that projected it. Each batch
 re-projects only the transactions it touches, from every committed raw row of those
 transactions, so later revisions and replays always land on the correct final rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweave.operators import graph_build as G
@@ -17,6 +17,7 @@ from coinweave.sources import tables as t
 from coinweave.sources.batches import BatchStore
 
 KINDS = {"tx_vertex": ["vid"], "input_edge": G.EDGE_ID, "output_edge": G.EDGE_ID}
+TX_END = {"tx_vertex": "vid", "input_edge": "dst", "output_edge": "src"}  # the column that names the transaction
 
 
 class GraphLog:
@@ -30,12 +31,19 @@ class GraphLog:
             df.write.mode("ignore").parquet(f"{self.dir}/base/{kind}")
 
     def view(self, kind: str) -> DataFrame:
-        base = self.spark.read.parquet(f"{self.dir}/base/{kind}").withColumn("batch", F.lit(-1))
-        logged = self.log.read(kind)
-        rows = base if logged is None else base.unionByName(logged.select(*base.columns))
-        ident = KINDS[kind]
-        w = Window.partitionBy(*ident).orderBy(F.col("batch").desc())
-        return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+        """Current rows: the last logged ones, and those of the base that no logged row stands for.
+
+        A batch projects whole transactions. So what an earlier batch implied and the last one for the
+        same transaction doesn't is superseded, and only the base can still hold it.
+        """
+        base, logged, ident = self.spark.read.parquet(f"{self.dir}/base/{kind}"), self.log.read(kind), KINDS[kind]
+        if logged is None:
+            return base
+        last = logged.groupBy(TX_END[kind]).agg(F.max("batch").alias("batch"))
+        if kind != "tx_vertex":  # transactions whose rows are all rejected now have no edges, but were projected
+            last = self.log.read("projected").groupBy(F.concat(F.lit("tx:"), "txid").alias(TX_END[kind])).agg(F.max("batch").alias("batch"))
+        current = logged.join(last, [TX_END[kind], "batch"], "left_semi").select(*base.columns)
+        return current.unionByName(base.join(current.select(*ident), ident, "left_anti").select(*base.columns))
 
     def counts(self) -> DataFrame:
         out = None
@@ -46,16 +54,14 @@ class GraphLog:
 
 
 def project_batch(raw_txs: DataFrame, raw_ledger: DataFrame, touched: DataFrame) -> dict[str, DataFrame]:
-    """Projection of the touched transactions (``touched``: txid) from all raw rows; ledger rows
-    of blocks without stored transactions are skipped until those transactions arrive."""
+    """Projection of the touched transactions (``touched``: txid) from all raw rows."""
     txs = final_table(raw_txs.join(touched, "txid", "left_semi"), t.TXS)
     led = final_table(raw_ledger.join(touched, "txid", "left_semi"), t.LEDGER)
-    with_txs = raw_txs.select("block_hash").distinct()
-    v = valid_ledger(led).join(with_txs, "block_hash", "left_semi")
+    v = valid_ledger(led)
     vert = G.tx_vertices(txs).drop("month")
     ins = G.input_edges(v).drop("month")
     outs = G.output_edges(v).drop("month")
-    return {"tx_vertex": vert, "input_edge": ins, "output_edge": outs, "rejected": G.rejected_ledger_rows(led)}
+    return {"tx_vertex": vert, "input_edge": ins, "output_edge": outs, "rejected": G.rejected_ledger_rows(led), "projected": touched}
 
 
 def run_graph_stream(spark: SparkSession, txs_landing: str, ledger_landing: str, store_dir: str, state_dir: str,
