@@ -10,7 +10,7 @@ from coinweave.operators import accounts, audit, tracing
 from coinweave.operators import ledger as L
 from coinweave.operators.versions import final_table, valid_ledger
 from coinweave.plans.common import final, valid
-from coinweave.session import checkpointed
+from coinweave.session import checkpointed, work_dir
 from coinweave.sources import tables as t
 
 INPUT_COLUMNS = ["txid", "vin_index", "block_height", "coinbase", "vin_txid", "vin_vout", "prevout_value", "prevout_scriptPubKey_address"]
@@ -65,3 +65,17 @@ def trace_value_forward(spark: SparkSession, root: str, txids: list[str] | None
     inputs = checkpointed(final(spark, root, t.INPUTS, INPUT_COLUMNS).select("txid", "vin_txid", "vin_vout", "prevout_value"))
     outputs = final(spark, root, t.OUTPUTS, OUTPUT_COLUMNS).select("txid", "vout_index", "value", "scriptPubKey_address")
     return tracing.value_held(tracing.transaction_shares(given, inputs, outputs), inputs, outputs)
+
+
+def holdings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How the money in circulation is spread over small and large holders, month by month."""
+    return accounts.holdings_by_month(valid(spark, root))
+
+
+def wallet_flows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Money that moves between likely wallets; writes every address with its wallet to ``out_dir``."""
+    path = f"{out_dir or work_dir(spark, 'wallets')}/wallets"
+    rows = valid(spark, root)
+    owners = accounts.wallets(rows)
+    owners.write.parquet(path)
+    return accounts.wallet_flows(rows, spark.read.schema(owners.schema).parquet(path))

@@ -136,3 +136,45 @@ def test_value_is_shared_in_proportion_over_any_number_of_hops(spark):
     shares = tracing.transaction_shares(spark.createDataFrame([(x,) for x in given], "txid string"), i, o)
     found = {r.address: (r.amount, r.coins) for r in tracing.value_held(shares, i, o).collect()}
     assert {a: (round(x, 9), n) for a, (x, n) in found.items()} == {a: (round(x, 9), n) for a, (x, n) in held.items()}
+
+
+def test_holdings_by_month(spark, sf001):
+    rows = ledger_rows(spark, sf001)
+    expected = {}
+    for month in {r["address_month"] for r in rows}:
+        balance = defaultdict(lambda: ZERO)
+        for r in rows:
+            if r["address_month"] <= month:
+                balance[r["address"]] += r["value_delta"]
+        for b in balance.values():
+            if b > 0:
+                n, total = expected.get((month, b.adjusted()), (0, ZERO))
+                expected[month, b.adjusted()] = (n + 1, total + b)
+    assert {(r.month, r.band): (r.holders, r.balance) for r in P.holdings_by_month(spark, sf001).collect()} == expected
+
+
+def test_wallet_flows(spark, sf001, tmp_path):
+    rows = [r for r in ledger_rows(spark, sf001) if r["address"] and r["txid"]]
+    wallet = {r["address"]: r["address"] for r in rows}
+    spenders = defaultdict(set)
+    for r in rows:
+        if not r["credit"]:
+            spenders[r["txid"]].add(r["address"])
+    changed = True
+    while changed:
+        changed = False
+        for own in spenders.values():
+            least = min(wallet[a] for a in own)
+            for a in own:
+                changed |= wallet[a] != least
+                wallet[a] = least
+    expected = defaultdict(lambda: [set(), ZERO])
+    for r in rows:
+        if r["credit"]:
+            payer = wallet[min(spenders[r["txid"]])] if spenders.get(r["txid"]) else ""
+            flow = expected[payer, wallet[r["address"]]]
+            flow[0].add(r["txid"])
+            flow[1] += r["value"]
+    got = {(r.payer, r.payee): (r.txs, r.value) for r in P.wallet_flows(spark, sf001, str(tmp_path)).collect()}
+    assert got == {k: (len(txs), value) for k, (txs, value) in expected.items()}
+    assert {r.address: r.wallet for r in spark.read.parquet(f"{tmp_path}/wallets").collect()} == wallet
