@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinweave.operators import graph_build as G
 from coinweave.operators import graph_checks as GC
 from coinweave.operators import graph_query as Q
+from coinweave.operators import importance
 from coinweave.operators import ledger as L
 from coinweave.operators.checks import summarize
 from coinweave.plans.common import final, scalar, valid
@@ -297,3 +298,8 @@ SELECT height, count(*) AS expected, count(*) FILTER (WHERE 'tx:' || txid IN (SE
   count(*) - count(*) FILTER (WHERE 'tx:' || txid IN (SELECT vid FROM graph_tx_vertices)) AS missing,
   count(*) > 0 AND count(*) = count(*) FILTER (WHERE 'tx:' || txid IN (SELECT vid FROM graph_tx_vertices)) AS complete
 FROM ids GROUP BY height"""
+
+
+def address_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the money moving through the graph tends to reach each address."""
+    return importance.address_importance(*(t.read_table(spark, root, name).select("src", "dst", "value") for name in (t.G_INPUTS, t.G_OUTPUTS)))
