@@ -11,6 +11,7 @@ from coinweave.operators import graph_query as Q
 from coinweave.operators import importance
 from coinweave.operators import ledger as L
 from coinweave.operators.checks import summarize
+from coinweave.operators.versions import final_table, valid_ledger
 from coinweave.plans.common import final, scalar, valid
 from coinweave.plans.verify import publish_report
 from coinweave.session import work_dir
@@ -163,12 +164,18 @@ def check_tx_vertices(spark: SparkSession, root: str) -> DataFrame:
     return GC.check_tx_vertices(month_txs, v)
 
 
-def check_tx_edges(spark: SparkSession, root: str) -> DataFrame:
-    month, month_txs, _, si, so = _month_inputs(spark, root)
-    vl = valid(spark, root)
+def _edge_checks(spark: SparkSession, root: str, month_txs: DataFrame, si: DataFrame, so: DataFrame) -> DataFrame:
+    # The transaction is part of a ledger row's key, so the rows of others can go before the deduplication.
+    rows = t.read_table(spark, root, t.LEDGER).join(month_txs.select("txid"), "txid", "left_semi")
+    vl = valid_ledger(final_table(rows.select(*t.read_table(spark, root, t.LEDGER).columns), t.LEDGER))
     return GC.check_tx_edges(month_txs, G.input_edges(vl), G.output_edges(vl), si, so)
 
 
+def check_tx_edges(spark: SparkSession, root: str) -> DataFrame:
+    _, month_txs, _, si, so = _month_inputs(spark, root)
+    return _edge_checks(spark, root, month_txs, si, so)
+
+
 def check_utxo_chains(spark: SparkSession, root: str, import_start: int = 200901, require: bool = False) -> DataFrame:
     month, _, _, si, so = _month_inputs(spark, root)
     vl = valid(spark, root)
@@ -181,7 +188,7 @@ def verify_graph_rows(spark: SparkSession, root: str, import_start: int = 200901
     vl = valid(spark, root)
     chains = L.utxo_spend_chains(vl if month is not None else vl.limit(0), month or 0, import_start, with_height=True)
     return (GC.check_tx_vertices(month_txs, v)
-            .unionByName(GC.check_tx_edges(month_txs, G.input_edges(vl), G.output_edges(vl), si, so))
+            .unionByName(_edge_checks(spark, root, month_txs, si, so))
             .unionByName(GC.check_utxo_chains(chains, si, so, require)))
 
 

@@ -64,14 +64,18 @@ def project_batch(raw_txs: DataFrame, raw_ledger: DataFrame, touched: DataFrame)
     return {"tx_vertex": vert, "input_edge": ins, "output_edge": outs, "rejected": G.rejected_ledger_rows(led), "projected": touched}
 
 
+def _places(rows: DataFrame, month: str) -> DataFrame:
+    return rows.select("txid", F.col(month).alias("month"))
+
+
 def run_graph_stream(spark: SparkSession, txs_landing: str, ledger_landing: str, store_dir: str, state_dir: str,
                      checkpoint_dir: str, txs_schema, ledger_schema, max_files_per_trigger: int = 1,
                      max_failures: int = 0) -> DataFrame:
     """Follow landed transaction and ledger files (one query over both, tagged by kind),
     upsert each batch's projection into the graph log and quarantine rejected ledger rows.
 
-    A batch whose projection fails is counted; more than ``max_failures`` failures end the
-    run after that batch. Returns (kind, rows) in the store after the run.
+    A batch whose projection fails is counted, and the next batch makes up for it; more than
+    ``max_failures`` failures end the run, and the next run repeats the last batch. Returns (kind, rows) in the store after the run.
     """
     raw = BatchStore(spark, state_dir)
     graph = GraphLog(spark, store_dir)
@@ -90,15 +94,21 @@ def run_graph_stream(spark: SparkSession, txs_landing: str, ledger_landing: str,
             raw.write(new_led, "ledger", batch_id, partition_by="address_month")
             bt = raw.read_batch("txs", batch_id, new_txs)
             bl = raw.read_batch("ledger", batch_id, new_led)
+            news = _places(bt, "transaction_month").unionByName(_places(bl, "address_month"))
+            # What an earlier batch brought but failed to project is projected now.
+            failed = sorted({*raw.committed()} - {*graph.log.committed(), batch_id})
+            for name, month in (("txs", "transaction_month"), ("ledger", "address_month")):
+                earlier = raw.read(name, below=batch_id) if failed else None
+                if earlier is not None:
+                    news = news.unionByName(_places(earlier.where(F.col("batch").isin(failed)), month))
             # Rows of one transaction share its block and so its month: earlier state is read
             # only for the months this batch touches (partition pruning), not the whole history.
-            months = sorted({r[0] for r in bt.select("transaction_month").union(bl.select("address_month"))
-                             .distinct().collect()})
+            months = sorted(r[0] for r in news.select("month").distinct().collect())
             prev_t = raw.read("txs", below=batch_id, months=("transaction_month", months))
             prev_l = raw.read("ledger", below=batch_id, months=("address_month", months))
             all_t = bt if prev_t is None else prev_t.drop("batch").unionByName(bt)
             all_l = bl if prev_l is None else prev_l.drop("batch").unionByName(bl)
-            touched = bt.select("txid").unionByName(bl.select("txid")).distinct()
+            touched = news.select("txid").distinct()
             try:
                 frames = project_batch(all_t, all_l, touched)
                 for kind, df in frames.items():
