@@ -109,3 +109,13 @@ def test_store_is_empty_before_the_first_fold(spark, root, tmp_path):
     chain = ChainStore(spark, root, str(tmp_path))
     chain.fold()
     assert not os.listdir(tmp_path) and chain.folded() == -1
+
+
+def test_graph_projection_leaves_raw_transactions_unread(spark, root, tmp_path, capsys):
+    chain = ChainStore(spark, root, str(tmp_path))
+    vertices = chain._projected(0, {name: [] for name in LEDGER_TABLES}, None)[t.G_VERTICES]
+    vertices.explain()
+    plan = capsys.readouterr().out
+    assert "block_time" in plan and "hex" not in plan
+    expected = G.tx_vertices(final_table(t.read_table(spark, root, t.TXS), t.TXS))
+    assert sorted(map(str, vertices.collect())) == sorted(map(str, expected.collect()))
