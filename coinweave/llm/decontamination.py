@@ -149,7 +149,7 @@ class ItemAutomaton:
         return spans, found
 
 
-def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+def without_words(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     """``text`` without the words of ``spans`` and what stands between them."""
     if not spans:
         return text
@@ -178,13 +178,15 @@ _FOUND = StructType([StructField("n_words", LongType()), StructField("hit_spans"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+                       item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS, cut: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_spans`` (word positions) and ``hit_items`` (ids as strings).
 
     Items are dealt into blocks of about ``block_words`` words. Each block's automaton is sent to all
     tasks, so its size is bounded whatever the number of items; documents are never shuffled. Null
     texts have no words; items without words match nothing; those without id give spans only; repeated items count once; an empty
     item table hits nothing. Columns of ``docs`` with the names of the results are replaced.
+    With ``cut``, the hit words are also cut out of the text, in the same pass over it: a second function
+    in a task would take a Python process of its own, and idle ones keep their memory.
     """
     size = F.length(item_text)
     known = items.select(F.col(item_id).cast("string").alias("_item"), F.col(item_text).alias("_text"), size.alias("_size")).dropna(subset=["_text"])
@@ -195,11 +197,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
         rows = known.where(F.pmod(F.xxhash64("_item", "_text"), F.lit(blocks)) == block).select("_item", "_text").distinct().collect()
         sent = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([(r[0], words_of(r[1])) for r in rows], window))
 
-        def compute(sent=sent, first=block == 0):
+        cut_now = cut and block + 1 == blocks
+
+        def compute(sent=sent, first=block == 0, cut_now=cut_now):
             automaton = sent.value
 
             def function(texts, *before):
-                counts, spans, found = [], [], []
+                counts, spans, found, rest = [], [], [], []
                 for i, text in enumerate(texts):
                     words = words_of(text)
                     at, hit = automaton.search(words)
@@ -208,12 +212,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
                     counts.append(len(words))
                     spans.append([{"start": a, "end": b} for a, b in at])
                     found.append(sorted(hit - {None}))
-                return [counts, spans, found]
+                    if cut_now:
+                        rest.append(without_words(text, at))
+                return [counts, spans, found, rest] if cut_now else [counts, spans, found]
 
             return function
 
         inputs = [text_col] if block == 0 else [text_col, "hit_spans", "hit_items"]
-        out = append_columns(out, inputs, _FOUND, compute)
+        new = StructType([*_FOUND, StructField(text_col, StringType())]) if cut_now else _FOUND
+        out = append_columns(out, inputs, new, compute)
         if block + 1 < blocks:
             out = stored(out, "hits")  # so that one automaton is in memory at a time
     return out
@@ -226,18 +233,9 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text_col: str = "tex
     Documents of which more than ``max_coverage`` of the words are hit are removed whole.
     Columns are those of ``docs``; texts without hits, null texts included, stay as they are.
     """
-    found = find_contamination(docs, items, text_col, **options)
+    found = find_contamination(docs, items, text_col, cut=True, **options)
     hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    kept = found.where(hit <= F.lit(max_coverage) * F.col("n_words"))
-
-    def compute():
-        def function(texts, spans):
-            return [[t if not s else without_words(t, [(x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans)]]
-
-        return function
-
-    cut = append_columns(kept, [text_col, "hit_spans"], StructType([StructField(text_col, StringType())]), compute)
-    return cut.select(*docs.columns)
+    return found.where(hit <= F.lit(max_coverage) * F.col("n_words")).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,13 @@ def test_items_without_id_are_cut_too(spark):
         got = find_contamination(docs, items, block_words=block_words).first()
         assert [tuple(s) for s in got.hit_spans] == [(1, 13)] and got.hit_items == ["a"]
     assert "w5" not in remove_contamination(docs, items).first().text
+
+
+def test_texts_are_searched_and_cut_in_one_pass(spark, capsys):
+    docs = spark.createDataFrame([(1, f"before {ITEM} after " + "more " * 20), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM), (11, "before")], "item_id long, text string")
+    remove_contamination(docs, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    for block_words in (200_000, 5):
+        cut = {r.doc_id: r.text for r in remove_contamination(docs, items, block_words=block_words).collect()}
+        assert cut == {1: " after " + "more " * 20, 2: None}
