@@ -9,6 +9,8 @@ The counts grow with the corpus, so no task holds them all. Tasks read documents
 the distinct words and word pairs of each. The counts are dealt by key into cells, summed there, and
 each cell answers every block for the keys that it asked about. Frequent words cost no more than rare
 ones, as a block sends each key once.
+
+A block stays small in memory: what is computed for each token is computed for a span of them at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinweave.llm.bag_minhash import mix
-from coinweave.llm.batches import load
+from coinweave.llm.batches import load, small_batches
 from coinweave.session import work_dir
 
 FOLDS, HELD_OUT, TUNING = 7, 2, 3
@@ -33,6 +35,8 @@ PAIR_BITS = 48
 BUCKETS = 24
 BINS_PER_OCTAVE = 2
 LOWEST = 60 * BINS_PER_OCTAVE
+SPAN = 1 << 17
+RANGE_BITS = 4
 _U = np.uint64
 
 _ANSWERED = "block long, part int, ids array<{id}>, a binary, b binary, c binary, d binary, e binary"
@@ -52,10 +56,16 @@ def _unpack(data: bytes, kind: str | None = None) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _spans(n: int) -> Iterator[slice]:
+    return (slice(first, first + SPAN) for first in range(0, n, SPAN))
+
+
 def _pair_keys(tokens: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A key for each token together with the one before; before a text stands the end of another."""
-    before = np.roll(tokens, 1)  # the last token of a block is an end, too
-    return mix(hashes[before] * _U(0x9E3779B97F4A7C15) + hashes[tokens]) >> _U(64 - PAIR_BITS)
+    before, keys = np.roll(tokens, 1), np.empty(len(tokens), dtype=_U)  # the last token of a block is an end, too
+    for s in _spans(len(tokens)):
+        keys[s] = mix(hashes[before[s]] * _U(0x9E3779B97F4A7C15) + hashes[tokens[s]]) >> _U(64 - PAIR_BITS)
+    return keys
 
 
 def _cells(keys: np.ndarray, bits: int, cells: int) -> np.ndarray:
@@ -63,8 +73,15 @@ def _cells(keys: np.ndarray, bits: int, cells: int) -> np.ndarray:
     return np.searchsorted((keys >> _U(bits - 32)) * _U(cells) >> _U(32), np.arange(cells + 1, dtype=_U))
 
 
-def _counts(places: np.ndarray, size: int, train: np.ndarray, tuning: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(places[x], minlength=size) for x in (train, tuning)]).astype(np.uint32)
+def _counted(keys: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ``keys``, which are overwritten, and their (2, n) counts in training and in tuning texts."""
+    keys <<= _U(2)
+    keys |= kind
+    keys.sort()
+    kind = (keys & _U(3)).astype(np.uint8)
+    keys >>= _U(2)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.stack([np.add.reduceat(x, first, dtype=np.uint32) for x in (kind != 1, kind == 2)])
 
 
 class _Words(dict):
@@ -83,11 +100,10 @@ def _blocks(source: DataFrame, cells: int, block_tokens: int) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             hashes, rank = np.unique(np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=_U), return_inverse=True)
             lengths = np.array([len(t) for t in texts], dtype=np.uint32)
-            tokens = rank[np.concatenate(texts)].astype(np.uint32)
+            tokens = rank.astype(np.uint32)[np.concatenate(texts)]
             kind = np.repeat(np.array(flags, dtype=np.uint8), lengths)
-            train, tuning = kind != 1, kind == 2
-            keys, places = np.unique(_pair_keys(tokens, hashes), return_inverse=True)
-            of_words, of_pairs = _counts(tokens, len(hashes), train, tuning), _counts(places, len(keys), train, tuning)
+            of_words = _counted(tokens.astype(_U), kind)[1]
+            keys, of_pairs = _counted(_pair_keys(tokens, hashes), kind)
             at, to = _cells(hashes, 64, cells), _cells(keys, PAIR_BITS, cells)
             rows = [(-1 - block, block, -1, ids, _pack(hashes), _pack(tokens), _pack(lengths), _pack(np.array(flags, dtype=np.uint8)), None)]
             for c in range(cells):
@@ -101,7 +117,7 @@ def _blocks(source: DataFrame, cells: int, block_tokens: int) -> DataFrame:
             for name, text, out, tune in zip(*[c.to_pylist() for c in part.columns]):
                 found = (text or "").encode().lower().split()
                 found.append(END)
-                texts.append(np.fromiter(map(words.__getitem__, found), dtype=np.int64, count=len(found)))
+                texts.append(np.fromiter(map(words.__getitem__, found), dtype=np.uint32, count=len(found)))
                 ids.append(name)
                 flags.append(1 if out else 2 if tune else 0)
                 held += len(found)
@@ -156,10 +172,16 @@ def _resolve(group: pa.Table) -> pa.Table:
     own, answers = rows[0], rows[1:]
     of_words = np.concatenate([_unpack(r["a"]).reshape(2, -1) for r in answers], axis=1)
     of_pairs = np.concatenate([_unpack(r["b"]).reshape(2, -1) for r in answers], axis=1)
-    tokens = _unpack(own["b"], "<u4")
-    _, places = np.unique(_pair_keys(tokens, _unpack(own["a"], "<u8")), return_inverse=True)
+    keys = _pair_keys(_unpack(own["b"], "<u4"), _unpack(own["a"], "<u8"))
+    ranges = (keys >> _U(PAIR_BITS - RANGE_BITS)).astype(np.uint8)
+    pairs, known = np.empty((2, len(keys)), dtype=of_pairs.dtype), 0
+    for r in range(1 << RANGE_BITS):  # the answers are in the order of the keys
+        at = np.flatnonzero(ranges == r)
+        distinct, places = np.unique(keys[at], return_inverse=True)
+        pairs[:, at] = of_pairs[:, known + places]
+        known += len(distinct)
     return pa.Table.from_batches([_table([(own["block"], -1, own["ids"], _pack(of_words.ravel()), own["b"], own["c"], own["d"],
-                                           _pack(of_pairs[:, places].ravel()))], schema)])
+                                           _pack(pairs.ravel()))], schema)])
 
 
 def frequency_bucket(counts: np.ndarray) -> np.ndarray:
@@ -177,8 +199,8 @@ class Estimates:
     any: float
 
     @staticmethod
-    def of(tokens: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) -> Estimates:
-        before = words[np.roll(tokens, 1)].astype(float)
+    def of(tokens: np.ndarray, before: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) -> Estimates:
+        before = words[before].astype(float)
         return Estimates(frequency_bucket(before), pairs / np.maximum(before, 1), words[tokens] / max(total, 1), 1 / (vocabulary + 1))
 
     def mixed(self, weights: np.ndarray) -> np.ndarray:
@@ -223,11 +245,14 @@ def _tune(resolved: DataFrame, total: int, vocabulary: int) -> np.ndarray:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS * (LOWEST + 1) ** 2, dtype=np.int64)
         for part in parts:
-            for row in part.to_pylist():
-                words, pairs = (_unpack(row[c]).reshape(2, -1).astype(np.int64) for c in "ae")
-                e = Estimates.of(_unpack(row["b"], "<u4"), words[0] - words[1], pairs[0] - pairs[1], total, vocabulary)
-                at = np.repeat(_unpack(row["d"], "u1") == 2, _unpack(row["c"], "<u4"))
-                counts += np.bincount((e.bucket[at] * (LOWEST + 1) + _bin(e.pair[at])) * (LOWEST + 1) + _bin(e.word[at]), minlength=len(counts))
+            for i in range(part.num_rows):
+                a, b, c, d, e = (part.column(x)[i].as_py() for x in "abcde")
+                words, pairs, tokens = _unpack(a).reshape(2, -1), _unpack(e).reshape(2, -1), _unpack(b, "<u4")
+                words, before = words[0] - words[1], np.roll(tokens, 1)
+                tuning = np.flatnonzero(np.repeat(_unpack(d, "u1") == 2, _unpack(c, "<u4")))
+                for at in map(tuning.__getitem__, _spans(len(tuning))):
+                    found = Estimates.of(tokens[at], before[at], words, pairs[0, at] - pairs[1, at], total, vocabulary)
+                    np.add.at(counts, (found.bucket * (LOWEST + 1) + _bin(found.pair)) * (LOWEST + 1) + _bin(found.word), 1)
         used = counts.nonzero()[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
 
@@ -238,6 +263,18 @@ def _tune(resolved: DataFrame, total: int, vocabulary: int) -> np.ndarray:
     return learn_weights(bucket, _unbin(pair), _unbin(word), 1 / (vocabulary + 1), n)
 
 
+def _sums(words: np.ndarray, tokens: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, total: int, vocabulary: int,
+          weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """n_known, base_score and score of each text of a block."""
+    starts, before = np.cumsum(lengths) - lengths, np.roll(tokens, 1)
+    known = np.add.reduceat((words > 0)[tokens], starts, dtype=np.int64)
+    base = np.add.reduceat(np.log10((words.astype(float) + 1) / (total + vocabulary + 1))[tokens], starts)
+    logs = np.empty(len(tokens))
+    for s in _spans(len(tokens)):
+        logs[s] = np.log10(Estimates.of(tokens[s], before[s], words, pairs[s], total, vocabulary).mixed(weights))
+    return known, base, np.add.reduceat(logs, starts)
+
+
 def score_texts(docs: DataFrame, held_out: Column, tuning: Column, id_col: str = "doc_id", text_col: str = "text",
                 block_tokens: int = 3_000_000) -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
@@ -255,7 +292,8 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column, id_col: str =
     id_type = source.schema[0].dataType.simpleString()
     answered = _blocks(source, cells, block_tokens).groupBy("place").applyInArrow(_answer, _ANSWERED.format(id=id_type))
     path = f"{work_dir(spark, 'word-counts')}/blocks"
-    answered.groupBy("block").applyInArrow(_resolve, _ANSWERED.format(id=id_type)).write.option("compression", "none").parquet(path)
+    with small_batches(spark):
+        answered.groupBy("block").applyInArrow(_resolve, _ANSWERED.format(id=id_type)).write.option("compression", "none").parquet(path)
     stored = spark.read.schema(_ANSWERED.format(id=id_type)).parquet(path)
     totals = sum((np.frombuffer(r.a, np.int64) for r in stored.where("part = -2").select("a").collect()), np.zeros(3, np.int64))
     total, vocabulary = int(totals[0]), int(totals[2])
@@ -266,16 +304,11 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column, id_col: str =
         for part in parts:
             for i in range(part.num_rows):
                 a, b, c, d, e = (part.column(x)[i].as_py() for x in "abcde")
-                words, tokens, lengths = _unpack(a).reshape(2, -1)[0], _unpack(b, "<u4"), _unpack(c, "<u4").astype(np.int64)
-                estimates = Estimates.of(tokens, words, _unpack(e).reshape(2, -1)[0], total, vocabulary)
-                starts = np.cumsum(lengths) - lengths
-                seen = words[tokens].astype(float)
-                n = len(lengths)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("ids")[i].values, pa.array(_unpack(d, "u1") == 1), pa.array(lengths),
-                    pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)), pa.array(np.full(n, total, dtype=np.int64)),
-                    pa.array(np.add.reduceat(np.log10((seen + 1) / (total + vocabulary + 1)), starts)),
-                    pa.array(np.add.reduceat(np.log10(estimates.mixed(weights)), starts))],
+                lengths = _unpack(c, "<u4").astype(np.int64)
+                sums = _sums(_unpack(a).reshape(2, -1)[0], _unpack(b, "<u4"), _unpack(e).reshape(2, -1)[0], lengths, total, vocabulary, weights)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("ids")[i].values, pa.array(_unpack(d, "u1") == 1), pa.array(lengths), pa.array(sums[0]),
+                     pa.array(np.full(len(lengths), total, dtype=np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scored = resolved.mapInArrow(run, f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

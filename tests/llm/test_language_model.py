@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,23 @@ def test_sums_beyond_32_bits():
     assert language_model._unpack(language_model._pack(answers[0].ravel())).tolist() == [6_000_000_000, 2, 10, 0]
     small = language_model._pack(np.array([7], dtype=np.uint32))
     assert small[7] == 4 and language_model._unpack(small).tolist() == [7]
+
+
+def test_a_block_takes_little_memory_beside_its_tokens():
+    rng, pack = np.random.default_rng(2), language_model._pack
+    hashes, tokens = np.sort(rng.integers(0, 2**64, 5_000, dtype=np.uint64)), rng.integers(0, 5_000, 2_000_000, dtype=np.uint32)
+    keys, counts = np.unique(language_model._pair_keys(tokens, hashes), return_counts=True)
+    asked = np.stack([counts, counts // 2]).astype(np.uint32)
+    rows = [(7, -1, [1], pack(hashes), pack(tokens), pack(np.array([len(tokens)], dtype=np.uint32)), pack(np.zeros(1, dtype=np.uint8)), None),
+            (7, 0, None, pack(np.ones(10_000, dtype=np.uint32)), pack(asked.ravel()), None, None, None)]
+    group = pa.Table.from_batches([language_model._table(rows, language_model._schema(pa.int64()))])
+    tracemalloc.start()
+    try:
+        answer = language_model._resolve(group)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    pairs = language_model._unpack(answer["e"][0].as_py()).reshape(2, -1)
+    places = np.searchsorted(keys, language_model._pair_keys(tokens, hashes))
+    assert (pairs == asked[:, places]).all()
+    assert peak < 60 * len(tokens), peak / len(tokens)
